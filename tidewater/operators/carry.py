@@ -69,14 +69,11 @@ def carry_forward(df: DataFrame, order_col: str, value: Column, out_col: str,
         across = (Window.partitionBy(*key_part).orderBy(_BUCKET)
                   .rowsBetween(1, Window.unboundedFollowing))
         carried = F.first("__carry_edge", ignorenulls=True).over(across)
-    summary = summary.select(*keys, _BUCKET, carried.alias(_IN))
-
-    joined = data.join(summary, on=keys + [_BUCKET], how="left") if not keys else \
-        data.join(summary, on=[data[k].eqNullSafe(summary[k]) for k in keys]
-                  + [data[_BUCKET] == summary[_BUCKET]], how="left")
-    if keys:
-        for k in keys:
-            joined = joined.drop(summary[k])
-        joined = joined.drop(summary[_BUCKET])
+    summary = summary.select(*[F.col(k).alias(f"__ck_{i}") for i, k in enumerate(keys)],
+                             F.col(_BUCKET).alias("__cb"), carried.alias(_IN))
+    cond = [data[k].eqNullSafe(summary[f"__ck_{i}"]) for i, k in enumerate(keys)] \
+        + [data[_BUCKET] == summary["__cb"]]
+    joined = data.join(summary, cond, "left") \
+        .drop(*[f"__ck_{i}" for i in range(len(keys))], "__cb")
     return (joined.withColumn(out_col, F.coalesce("__carry_local", _IN))
             .drop(tmp_val, "__carry_local", _IN, _BUCKET))
