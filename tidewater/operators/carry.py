@@ -15,6 +15,8 @@ splits the order column into fixed-width ranges:
 
 The summary has one row per (key, range) present in the data, so its size is
 bounded by the data's span divided by the range width, not by row counts.
+Several values can be carried in the same pass; they share one window, one
+aggregation and one join.
 """
 
 from __future__ import annotations
@@ -23,57 +25,73 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _BUCKET = "__carry_bucket"
-_IN = "__carry_in"
 
 
-def carry_forward(df: DataFrame, order_col: str, value: Column, out_col: str,
-                  keys: list[str] | None = None, width: int = 1 << 20,
-                  include_current: bool = True, backward: bool = False) -> DataFrame:
-    """Add ``out_col``: the nearest non-NULL ``value`` in ``order_col`` order.
+def carry_forward(df: DataFrame, order_col: str, value: Column | dict[str, Column],
+                  out_col: str | None = None, keys: list[str] | None = None,
+                  width: int = 1 << 20, include_current: bool = True,
+                  backward: bool = False) -> DataFrame:
+    """Add, for each value, the nearest non-NULL value in ``order_col`` order.
 
-    ``backward=False`` looks at earlier rows (the last value at or before the
-    row); ``backward=True`` looks at later rows (the first value at or after
-    it).  ``include_current`` decides whether the row's own value counts.
-    ``keys`` restricts the search to rows with the same key values; NULL keys
-    form their own group.  ``width`` is the range width in units of
-    ``order_col`` and must be positive.
+    ``value`` is one Column (written to ``out_col``) or a dict mapping output
+    names to Columns.  ``backward=False`` looks at earlier rows (the last
+    value at or before the row); ``backward=True`` looks at later rows (the
+    first value at or after it).  ``include_current`` decides whether the
+    row's own value counts.  ``keys`` restricts the search to rows with the
+    same key values; NULL keys form their own group.  ``width`` is the range
+    width in units of ``order_col``.
     """
+    values = value if isinstance(value, dict) else {out_col: value}
     keys = list(keys or [])
     order = F.col(order_col)
-    tmp_val = "__carry_val"
-    data = df.withColumn(tmp_val, value).withColumn(
-        _BUCKET, F.floor(order / F.lit(width)).cast("long"))
+    tmp = {out: f"__carry_val_{i}" for i, out in enumerate(values)}
+    data = df
+    for out, v in values.items():
+        data = data.withColumn(tmp[out], v)
+    data = data.withColumn(_BUCKET, F.floor(order / F.lit(width)).cast("long"))
 
     part = [F.col(k) for k in keys] + [F.col(_BUCKET)]
     if not backward:
         frame = (Window.partitionBy(*part).orderBy(order)
                  .rowsBetween(Window.unboundedPreceding,
                               Window.currentRow if include_current else -1))
-        local = F.last(tmp_val, ignorenulls=True).over(frame)
-        pick = F.max_by(tmp_val, F.when(F.col(tmp_val).isNotNull(), order))
     else:
         frame = (Window.partitionBy(*part).orderBy(order)
                  .rowsBetween(Window.currentRow if include_current else 1,
                               Window.unboundedFollowing))
-        local = F.first(tmp_val, ignorenulls=True).over(frame)
-        pick = F.min_by(tmp_val, F.when(F.col(tmp_val).isNotNull(), order))
-    data = data.withColumn("__carry_local", local)
+    for out in values:
+        t = tmp[out]
+        local = (F.first(t, ignorenulls=True) if backward else F.last(t, ignorenulls=True))
+        data = data.withColumn(f"{t}_local", local.over(frame))
+
+    picks = []
+    for out in values:
+        t = tmp[out]
+        when_present = F.when(F.col(t).isNotNull(), order)
+        pick = F.min_by(t, when_present) if backward else F.max_by(t, when_present)
+        picks.append(pick.alias(f"{t}_edge"))
+    summary = data.groupBy(*keys, _BUCKET).agg(*picks)
 
-    summary = data.groupBy(*keys, _BUCKET).agg(pick.alias("__carry_edge"))
     key_part = [F.col(k) for k in keys]
     if not backward:
         across = (Window.partitionBy(*key_part).orderBy(_BUCKET)
                   .rowsBetween(Window.unboundedPreceding, -1))
-        carried = F.last("__carry_edge", ignorenulls=True).over(across)
     else:
         across = (Window.partitionBy(*key_part).orderBy(_BUCKET)
                   .rowsBetween(1, Window.unboundedFollowing))
-        carried = F.first("__carry_edge", ignorenulls=True).over(across)
+    carried = []
+    for out in values:
+        edge = f"{tmp[out]}_edge"
+        c = F.first(edge, ignorenulls=True) if backward else F.last(edge, ignorenulls=True)
+        carried.append(c.over(across).alias(f"{tmp[out]}_in"))
     summary = summary.select(*[F.col(k).alias(f"__ck_{i}") for i, k in enumerate(keys)],
-                             F.col(_BUCKET).alias("__cb"), carried.alias(_IN))
+                             F.col(_BUCKET).alias("__cb"), *carried)
     cond = [data[k].eqNullSafe(summary[f"__ck_{i}"]) for i, k in enumerate(keys)] \
         + [data[_BUCKET] == summary["__cb"]]
     joined = data.join(summary, cond, "left") \
         .drop(*[f"__ck_{i}" for i in range(len(keys))], "__cb")
-    return (joined.withColumn(out_col, F.coalesce("__carry_local", _IN))
-            .drop(tmp_val, "__carry_local", _IN, _BUCKET))
+    for out in values:
+        t = tmp[out]
+        joined = joined.withColumn(out, F.coalesce(f"{t}_local", f"{t}_in")) \
+            .drop(t, f"{t}_local", f"{t}_in")
+    return joined.drop(_BUCKET)

@@ -49,19 +49,16 @@ def fill_unchanged(records: DataFrame, key: str, columns: list[str],
     earlier value.  The lookup splits each key's history into position
     ranges, so a hot key is spread over many tasks.
     """
-    out = records
-    carriers = []
-    for c in columns:
-        carried = F.when((F.col("_op") != "D")
-                         & ~F.array_contains(F.col("toasted"), c),
-                         F.struct(F.col(c).alias("v")))
-        tmp = f"__prev_{c}"
-        out = carry_forward(out, "_lsn", carried, tmp, keys=[key], width=width,
-                            include_current=False)
-        carriers.append((c, tmp))
+    carriers = [(c, f"__prev_{c}") for c in columns]
+    values = {tmp: F.when((F.col("_op") != "D") & ~F.array_contains(F.col("toasted"), c),
+                          F.struct(F.col(c).alias("v")))
+              for c, tmp in carriers}
+    out = carry_forward(records, "_lsn", values, keys=[key], width=width,
+                        include_current=False) if carriers else records
     if fallback is not None:
-        fb = fallback.select(F.col(key).alias("__fk"),
-                             F.struct(*[F.col(c) for c in columns]).alias("__fb"))
+        fb = fallback.select(F.col(key).alias("__fk"), F.struct(
+            *[F.col(c) if c in fallback.columns else F.lit(None).alias(c)
+              for c in columns]).alias("__fb"))
         toasted = out.where(F.size("toasted") > 0)
         rest = out.where(F.size("toasted") == 0).withColumn("__fb", F.lit(None).cast(fb.schema["__fb"].dataType))
         toasted = toasted.join(fb, toasted[key] == fb["__fk"], "left").drop("__fk")
@@ -81,13 +78,8 @@ def fill_unchanged(records: DataFrame, key: str, columns: list[str],
     return out.drop(*drop)
 
 
-def toasted_columns(records: DataFrame) -> list[str]:
-    """Names that occur in any ``toasted`` list (at most the table's width)."""
-    return sorted(r[0] for r in records.select(F.explode("toasted")).distinct().collect())
-
-
 def merge_changes(stored: DataFrame, changes: DataFrame, keys: list[str],
-                  columns: list[str]) -> DataFrame:
+                  columns: list[str], keep_tombstones: bool = False) -> DataFrame:
     """Apply change records to a stored table.
 
     Per key the change with the highest (``_lsn``, ``_ord`` if present) wins.
@@ -95,6 +87,11 @@ def merge_changes(stored: DataFrame, changes: DataFrame, keys: list[str],
     lowest): a delete removes the key, anything else replaces the row.
     Deleting an unknown key does nothing; stored rows without changes stay.
     Returns ``columns`` (which must include ``_lsn``).
+
+    With ``keep_tombstones`` a winning delete stays as a row with
+    ``_deleted`` true (and ``stored`` may hold such rows), so that a later
+    batch's older change cannot bring a deleted key back; readers drop
+    tombstones.
     """
     if not keys:
         raise ValueError("a table without a primary key cannot be merged; "
@@ -102,6 +99,12 @@ def merge_changes(stored: DataFrame, changes: DataFrame, keys: list[str],
     order = [position("_lsn")] + ([F.col("_ord")] if "_ord" in changes.columns else [])
     win = latest_per_key(changes, keys, order)
     c_cols = [c for c in columns if c not in keys]
+    if keep_tombstones:
+        if "_deleted" not in stored.columns:
+            stored = stored.withColumn("_deleted", F.lit(False))
+        win = win.withColumn("_deleted", F.col("_op") == "D")
+        return _merge_select(stored, win.withColumn("_op", F.lit("U")), keys,
+                             c_cols + ["_deleted"], columns + ["_deleted"])
     return _merge_select(stored, win, keys, c_cols, columns)
 
 

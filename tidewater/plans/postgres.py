@@ -23,7 +23,7 @@ from tidewater.operators.changes import (
     BoundLog, bound_log, change_images, change_records, rejected_cells,
     typed_values, with_delete_placeholders)
 from tidewater.operators.merge import (
-    fill_unchanged, merge_changes, toasted_columns)
+    fill_unchanged, merge_changes)
 from tidewater.operators.relations import (
     TargetTable, bind_schema, public_if_empty, relation_messages,
     relation_spans, schema_versions, version_column_types)
@@ -117,14 +117,16 @@ def _snapshot(spark: SparkSession, base_dir: str, target: TargetTable) -> DataFr
     return snap.select(*cols, F.lit(None).cast("long").alias("_lsn"))
 
 
+def toastable(target: TargetTable) -> list[str]:
+    """Columns an update may mark unchanged: every non-key column."""
+    return [c.name for c in target.columns if not c.is_key]
+
+
 def filled_changes(log: BoundLog, target: TargetTable, fallback: DataFrame) -> DataFrame:
     """Change records with unchanged TOAST cells filled from earlier changes,
     else from ``fallback``."""
     recs = change_records(log, *CUSTOMERS, target=target)
-    cols = toasted_columns(recs)
-    if not cols:
-        return recs.withColumn("filled", F.lit(True))
-    return fill_unchanged(recs, "id", cols, fallback=fallback)
+    return fill_unchanged(recs, "id", toastable(target), fallback=fallback)
 
 
 def unchanged_toast_fill_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -132,8 +134,7 @@ def unchanged_toast_fill_job(spark: SparkSession, base_dir: str) -> DataFrame:
     log, target = customers_log(spark, base_dir)
     snap = read_table(spark, base_dir, "src_customers")
     recs = change_records(log, *CUSTOMERS, target=target)
-    cols = sorted(set(toasted_columns(recs)) | {"notes"})
-    filled = fill_unchanged(recs, "id", cols, fallback=snap)
+    filled = fill_unchanged(recs, "id", toastable(target), fallback=snap)
     return filled.where(F.size("toasted") > 0).select("id", "_lsn", "notes", "filled")
 
 
