@@ -50,19 +50,17 @@ def carry_forward(df: DataFrame, order_col: str, value: Column | dict[str, Colum
         data = data.withColumn(tmp[out], v)
     data = data.withColumn(_BUCKET, F.floor(order / F.lit(width)).cast("long"))
 
+    # Both directions use a growing frame from the start of the partition,
+    # which Spark evaluates incrementally; looking forward is looking back
+    # along the reversed order.
     part = [F.col(k) for k in keys] + [F.col(_BUCKET)]
-    if not backward:
-        frame = (Window.partitionBy(*part).orderBy(order)
-                 .rowsBetween(Window.unboundedPreceding,
-                              Window.currentRow if include_current else -1))
-    else:
-        frame = (Window.partitionBy(*part).orderBy(order)
-                 .rowsBetween(Window.currentRow if include_current else 1,
-                              Window.unboundedFollowing))
+    direction = order.desc() if backward else order.asc()
+    frame = (Window.partitionBy(*part).orderBy(direction)
+             .rowsBetween(Window.unboundedPreceding,
+                          Window.currentRow if include_current else -1))
     for out in values:
         t = tmp[out]
-        local = (F.first(t, ignorenulls=True) if backward else F.last(t, ignorenulls=True))
-        data = data.withColumn(f"{t}_local", local.over(frame))
+        data = data.withColumn(f"{t}_local", F.last(t, ignorenulls=True).over(frame))
 
     picks = []
     for out in values:
@@ -73,17 +71,11 @@ def carry_forward(df: DataFrame, order_col: str, value: Column | dict[str, Colum
     summary = data.groupBy(*keys, _BUCKET).agg(*picks)
 
     key_part = [F.col(k) for k in keys]
-    if not backward:
-        across = (Window.partitionBy(*key_part).orderBy(_BUCKET)
-                  .rowsBetween(Window.unboundedPreceding, -1))
-    else:
-        across = (Window.partitionBy(*key_part).orderBy(_BUCKET)
-                  .rowsBetween(1, Window.unboundedFollowing))
-    carried = []
-    for out in values:
-        edge = f"{tmp[out]}_edge"
-        c = F.first(edge, ignorenulls=True) if backward else F.last(edge, ignorenulls=True)
-        carried.append(c.over(across).alias(f"{tmp[out]}_in"))
+    bucket_order = F.col(_BUCKET).desc() if backward else F.col(_BUCKET).asc()
+    across = (Window.partitionBy(*key_part).orderBy(bucket_order)
+              .rowsBetween(Window.unboundedPreceding, -1))
+    carried = [F.last(f"{tmp[out]}_edge", ignorenulls=True).over(across).alias(f"{tmp[out]}_in")
+               for out in values]
     summary = summary.select(*[F.col(k).alias(f"__ck_{i}") for i, k in enumerate(keys)],
                              F.col(_BUCKET).alias("__cb"), *carried)
     cond = [data[k].eqNullSafe(summary[f"__ck_{i}"]) for i, k in enumerate(keys)] \

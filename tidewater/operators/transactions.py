@@ -20,8 +20,9 @@ from tidewater.sources.pgoutput import decode_raw
 CHANGE_TAGS = ("I", "U", "D")
 
 #: Default width of the ``seq`` ranges used to split the log for as-of
-#: lookups; about a million messages per range.
-SEQ_RANGE = 1 << 20
+#: lookups: about 262,000 messages per range, so a 10**11-message log gives
+#: a summary of some 400,000 rows.
+SEQ_RANGE = 1 << 18
 
 
 def message_tag(payload: str = "payload") -> Column:
