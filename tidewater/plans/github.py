@@ -26,6 +26,15 @@ from tidewater.sources.tables import read_table
 
 POSITION = ["parent_key", "slice", "page", "pos"]
 
+#: Reference SQL (DuckDB) for the landed pages that cannot be used.
+UNUSABLE_PAGES_SQL = """
+SELECT resource, parent_key, slice, page,
+  CASE WHEN error IS NOT NULL THEN 'error' WHEN body IS NULL THEN 'no_body'
+       ELSE 'bad_json' END AS reason, error
+FROM (SELECT DISTINCT * FROM api_pages)
+WHERE error IS NOT NULL OR body IS NULL OR NOT json_valid(body)
+"""
+
 
 @dataclass(frozen=True)
 class Resource:

@@ -20,6 +20,65 @@ from tidewater.sources.tables import read_table
 
 CUSTOMER_COLUMNS = ["id", "first_name", "last_name", "email", "balance", "created_at",
                     "is_active", "notes", "avatar", "prefs"]
+#: Reference SQL (DuckDB) for an append: stored rows then incoming rows.
+APPENDED_ROWS_SQL = """
+SELECT id, email, _load_id FROM replica_customers
+UNION ALL
+SELECT id, email, CAST(NULL AS BIGINT) FROM src_customers
+"""
+
+#: Reference SQL (DuckDB) for a replace: exactly the incoming rows.
+REPLACED_ROWS_SQL = """
+SELECT id, first_name, last_name, email, balance FROM src_customers
+"""
+
+#: Reference SQL (DuckDB) for an upsert on id (incoming ids are unique).
+UPSERTED_ROWS_SQL = """
+SELECT id, first_name, last_name, email, balance, 'incoming' AS source FROM src_customers
+UNION ALL
+SELECT id, first_name, last_name, email, balance, 'stored' FROM replica_customers r
+WHERE NOT EXISTS (SELECT 1 FROM src_customers s WHERE s.id = r.id)
+"""
+
+#: Reference SQL (DuckDB) for the current state of an append-only history.
+CURRENT_STATE_SQL = """
+SELECT id, first_name, last_name, email, balance, notes, _lsn, _load_id FROM (
+  SELECT *, row_number() OVER (PARTITION BY id
+      ORDER BY _lsn DESC NULLS LAST, _load_id DESC, _row_id DESC) AS rn
+  FROM customer_history)
+WHERE rn = 1 AND _deleted_ts IS NULL
+"""
+
+#: Reference SQL (DuckDB) for the stable row ids of snapshot rows.
+ROW_LINEAGE_SQL = """
+SELECT id, CAST(1767100000 AS BIGINT) AS _load_id,
+       sha256('inventory.customers|' || CAST(id AS VARCHAR) || '|') AS _row_id
+FROM src_customers
+"""
+
+#: Reference SQL (DuckDB) for the key-by-key comparison of source and replica.
+RECONCILIATION_SQL = """
+WITH r AS (SELECT * FROM replica_customers WHERE _deleted_ts IS NULL),
+j AS (
+  SELECT coalesce(s.id, r.id) AS id, s.id IS NOT NULL AS in_s, r.id IS NOT NULL AS in_r,
+    list_filter([
+      CASE WHEN s.first_name IS DISTINCT FROM r.first_name THEN 'first_name' END,
+      CASE WHEN s.last_name IS DISTINCT FROM r.last_name THEN 'last_name' END,
+      CASE WHEN s.email IS DISTINCT FROM r.email THEN 'email' END,
+      CASE WHEN s.balance IS DISTINCT FROM r.balance THEN 'balance' END,
+      CASE WHEN s.created_at IS DISTINCT FROM r.created_at THEN 'created_at' END,
+      CASE WHEN s.is_active IS DISTINCT FROM r.is_active THEN 'is_active' END,
+      CASE WHEN s.notes IS DISTINCT FROM r.notes THEN 'notes' END,
+      CASE WHEN s.avatar IS DISTINCT FROM r.avatar THEN 'avatar' END,
+      CASE WHEN s.prefs IS DISTINCT FROM r.prefs THEN 'prefs' END], lambda x: x IS NOT NULL) AS d
+  FROM src_customers s FULL OUTER JOIN r ON s.id = r.id)
+SELECT id,
+  CASE WHEN in_s AND in_r AND len(d) = 0 THEN 'match' WHEN in_s AND in_r THEN 'stale'
+       WHEN in_s THEN 'missing' ELSE 'extra' END AS status,
+  CASE WHEN in_s AND in_r THEN d ELSE [] END AS diff_columns
+FROM j
+"""
+
 LOAD_COLUMNS = {"_lsn": "bigint", "_deleted_ts": "timestamp", "_load_id": "bigint",
                 "_row_id": "string"}
 

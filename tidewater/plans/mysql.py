@@ -23,6 +23,44 @@ from tidewater.sources.tables import read_table
 
 CUSTOMERS = ("shop", "customers")
 
+#: Reference SQL (DuckDB) for the distinct event positions.
+BINLOG_POSITIONS_SQL = """
+SELECT DISTINCT log_file, log_pos,
+       (CAST(string_split(log_file, '.')[-1] AS BIGINT) << 32) | log_pos AS position
+FROM binlog_rows
+"""
+
+#: Reference SQL (DuckDB) for the shop event rows kept by the table globs.
+SHOP_TABLES_BY_GLOB_SQL = """
+SELECT log_file, log_pos, schema, "table", kind
+FROM binlog_rows
+WHERE schema = 'shop'
+  AND (regexp_full_match("table", 'cust.*') OR regexp_full_match("table", 'ord.rs')
+       OR regexp_full_match("table", 'audit_[^x].*'))
+  AND NOT regexp_full_match("table", '.*_log')
+"""
+
+#: Reference SQL (DuckDB) for the destination type of each binlog column.
+BINLOG_COLUMN_TYPES_SQL = """
+WITH cols AS (
+  SELECT DISTINCT schema, "table", c.name AS column_name, c.type AS type,
+         c.precision AS p, c.scale AS s
+  FROM binlog_rows, UNNEST(columns) AS u(c))
+SELECT schema, "table", column_name, type,
+  CASE
+    WHEN type IN ('TINY','SHORT','INT24','LONG','LONGLONG','YEAR') THEN 'bigint'
+    WHEN type IN ('FLOAT','DOUBLE') THEN 'double'
+    WHEN type IN ('DECIMAL','NEWDECIMAL') THEN
+      CASE WHEN p IS NULL THEN 'decimal(36,2)'
+           ELSE 'decimal(' || p || ',' || coalesce(s, 0) || ')' END
+    WHEN type IN ('DATETIME','DATETIME2','TIMESTAMP','TIMESTAMP2') THEN 'timestamp'
+    WHEN type = 'DATE' THEN 'date'
+    WHEN type IN ('TINY_BLOB','MEDIUM_BLOB','LONG_BLOB','BLOB') THEN 'binary'
+    WHEN type = 'BIT' THEN 'boolean'
+    ELSE 'string' END AS spark_type
+FROM cols
+"""
+
 
 def _events(spark: SparkSession, base_dir: str) -> DataFrame:
     return distinct_events(read_table(spark, base_dir, "binlog_rows"))

@@ -39,6 +39,13 @@ REPLICA_COLUMNS = ["id", "first_name", "last_name", "email", "balance",
                    "loyalty_tier"]
 
 
+#: Reference SQL (DuckDB) for the HI/LO text of every distinct position.
+LSN_TEXT_SQL = """
+SELECT DISTINCT lsn, printf('%X/%08X', lsn >> 32, lsn & 4294967295) AS lsn_text, lsn AS lsn_back
+FROM wal_messages
+"""
+
+
 def _wal(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "wal_messages")
 
