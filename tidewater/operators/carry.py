@@ -30,7 +30,8 @@ _BUCKET = "__carry_bucket"
 def carry_forward(df: DataFrame, order_col: str, value: Column | dict[str, Column],
                   out_col: str | None = None, keys: list[str] | None = None,
                   width: int = 1 << 20, include_current: bool = True,
-                  backward: bool = False) -> DataFrame:
+                  backward: bool = False,
+                  directions: dict[str, bool] | None = None) -> DataFrame:
     """Add, for each value, the nearest non-NULL value in ``order_col`` order.
 
     ``value`` is one Column (written to ``out_col``) or a dict mapping output
@@ -39,9 +40,11 @@ def carry_forward(df: DataFrame, order_col: str, value: Column | dict[str, Colum
     first value at or after it).  ``include_current`` decides whether the
     row's own value counts.  ``keys`` restricts the search to rows with the
     same key values; NULL keys form their own group.  ``width`` is the range
-    width in units of ``order_col``.
+    width in units of ``order_col``.  ``directions`` overrides ``backward``
+    per output name, so lookups in both directions share one pass.
     """
     values = value if isinstance(value, dict) else {out_col: value}
+    back = {out: (directions or {}).get(out, backward) for out in values}
     keys = list(keys or [])
     order = F.col(order_col)
     tmp = {out: f"__carry_val_{i}" for i, out in enumerate(values)}
@@ -54,28 +57,33 @@ def carry_forward(df: DataFrame, order_col: str, value: Column | dict[str, Colum
     # which Spark evaluates incrementally; looking forward is looking back
     # along the reversed order.
     part = [F.col(k) for k in keys] + [F.col(_BUCKET)]
-    direction = order.desc() if backward else order.asc()
-    frame = (Window.partitionBy(*part).orderBy(direction)
-             .rowsBetween(Window.unboundedPreceding,
-                          Window.currentRow if include_current else -1))
+    frames = {}
+    for is_back in set(back.values()):
+        direction = order.desc() if is_back else order.asc()
+        frames[is_back] = (Window.partitionBy(*part).orderBy(direction)
+                           .rowsBetween(Window.unboundedPreceding,
+                                        Window.currentRow if include_current else -1))
     for out in values:
         t = tmp[out]
-        data = data.withColumn(f"{t}_local", F.last(t, ignorenulls=True).over(frame))
+        data = data.withColumn(f"{t}_local",
+                               F.last(t, ignorenulls=True).over(frames[back[out]]))
 
     picks = []
     for out in values:
         t = tmp[out]
         when_present = F.when(F.col(t).isNotNull(), order)
-        pick = F.min_by(t, when_present) if backward else F.max_by(t, when_present)
+        pick = F.min_by(t, when_present) if back[out] else F.max_by(t, when_present)
         picks.append(pick.alias(f"{t}_edge"))
     summary = data.groupBy(*keys, _BUCKET).agg(*picks)
 
     key_part = [F.col(k) for k in keys]
-    bucket_order = F.col(_BUCKET).desc() if backward else F.col(_BUCKET).asc()
-    across = (Window.partitionBy(*key_part).orderBy(bucket_order)
-              .rowsBetween(Window.unboundedPreceding, -1))
-    carried = [F.last(f"{tmp[out]}_edge", ignorenulls=True).over(across).alias(f"{tmp[out]}_in")
-               for out in values]
+    carried = []
+    for out in values:
+        bucket_order = F.col(_BUCKET).desc() if back[out] else F.col(_BUCKET).asc()
+        across = (Window.partitionBy(*key_part).orderBy(bucket_order)
+                  .rowsBetween(Window.unboundedPreceding, -1))
+        carried.append(F.last(f"{tmp[out]}_edge", ignorenulls=True).over(across)
+                       .alias(f"{tmp[out]}_in"))
     summary = summary.select(*[F.col(k).alias(f"__ck_{i}") for i, k in enumerate(keys)],
                              F.col(_BUCKET).alias("__cb"), *carried)
     cond = [data[k].eqNullSafe(summary[f"__ck_{i}"]) for i, k in enumerate(keys)] \

@@ -46,36 +46,36 @@ def fill_unchanged(records: DataFrame, key: str, columns: list[str],
     the latest earlier (by ``_lsn``) insert or update of the same key that
     carried the column, else from ``fallback`` (a table keyed by ``key``),
     else stays NULL.  Adds ``filled``: false when some toasted cell found no
-    earlier value.  The lookup splits each key's history into position
-    ranges, so a hot key is spread over many tasks.
+    earlier value.  ``fallback`` rows join the lookup as the earliest
+    carriers of their keys, so no separate join is needed; the lookup splits
+    each key's history into position ranges, so a hot key is spread over
+    many tasks.
     """
+    if not columns:
+        return records.withColumn("filled", F.lit(True))
+    data = records.withColumn("__fb_row", F.lit(False))
+    if fallback is not None:
+        types = {f.name: f.dataType for f in records.schema.fields}
+        fb = fallback.select(
+            F.col(key).cast(types[key]).alias(key),
+            *[(F.col(c) if c in fallback.columns else F.lit(None)).cast(types[c]).alias(c)
+              for c in columns])
+        fb = fb.withColumn("_op", F.lit("S")).withColumn("_lsn", F.lit(NULL_POSITION)) \
+            .withColumn("toasted", F.array().cast("array<string>")) \
+            .withColumn("__fb_row", F.lit(True))
+        data = data.unionByName(fb, allowMissingColumns=True)
     carriers = [(c, f"__prev_{c}") for c in columns]
     values = {tmp: F.when((F.col("_op") != "D") & ~F.array_contains(F.col("toasted"), c),
                           F.struct(F.col(c).alias("v")))
               for c, tmp in carriers}
-    out = carry_forward(records, "_lsn", values, keys=[key], width=width,
-                        include_current=False) if carriers else records
-    if fallback is not None:
-        fb = fallback.select(F.col(key).alias("__fk"), F.struct(
-            *[F.col(c) if c in fallback.columns else F.lit(None).alias(c)
-              for c in columns]).alias("__fb"))
-        toasted = out.where(F.size("toasted") > 0)
-        rest = out.where(F.size("toasted") == 0).withColumn("__fb", F.lit(None).cast(fb.schema["__fb"].dataType))
-        toasted = toasted.join(fb, toasted[key] == fb["__fk"], "left").drop("__fk")
-        out = toasted.unionByName(rest)
+    out = carry_forward(data, "_lsn", values, keys=[key], width=width,
+                        include_current=False).where(~F.col("__fb_row"))
     filled = F.lit(True)
     for c, tmp in carriers:
         is_t = F.array_contains(F.col("toasted"), c)
-        found = F.col(tmp).isNotNull()
-        value = F.col(f"{tmp}.v")
-        if fallback is not None:
-            found = found | F.col("__fb").isNotNull()
-            value = F.when(F.col(tmp).isNotNull(), value).otherwise(F.col(f"__fb.{c}"))
-        out = out.withColumn(c, F.when(is_t, value).otherwise(F.col(c)))
-        filled = filled & (~is_t | found)
-    out = out.withColumn("filled", filled)
-    drop = [tmp for _, tmp in carriers] + (["__fb"] if fallback is not None else [])
-    return out.drop(*drop)
+        out = out.withColumn(c, F.when(is_t, F.col(f"{tmp}.v")).otherwise(F.col(c)))
+        filled = filled & (~is_t | F.col(tmp).isNotNull())
+    return out.withColumn("filled", filled).drop("__fb_row", *[t for _, t in carriers])
 
 
 def merge_changes(stored: DataFrame, changes: DataFrame, keys: list[str],
@@ -88,6 +88,10 @@ def merge_changes(stored: DataFrame, changes: DataFrame, keys: list[str],
     Deleting an unknown key does nothing; stored rows without changes stay.
     Returns ``columns`` (which must include ``_lsn``).
 
+    Stored rows and changes are unioned and reduced with one
+    ``groupBy(key).agg(max_by(...))``: a single shuffle, combined map-side,
+    in which a stored row beats a change at the same position.
+
     With ``keep_tombstones`` a winning delete stays as a row with
     ``_deleted`` true (and ``stored`` may hold such rows), so that a later
     batch's older change cannot bring a deleted key back; readers drop
@@ -96,31 +100,24 @@ def merge_changes(stored: DataFrame, changes: DataFrame, keys: list[str],
     if not keys:
         raise ValueError("a table without a primary key cannot be merged; "
                          "load it append-only")
-    order = [position("_lsn")] + ([F.col("_ord")] if "_ord" in changes.columns else [])
-    win = latest_per_key(changes, keys, order)
-    c_cols = [c for c in columns if c not in keys]
-    if keep_tombstones:
-        if "_deleted" not in stored.columns:
-            stored = stored.withColumn("_deleted", F.lit(False))
-        win = win.withColumn("_deleted", F.col("_op") == "D")
-        return _merge_select(stored, win.withColumn("_op", F.lit("U")), keys,
-                             c_cols + ["_deleted"], columns + ["_deleted"])
-    return _merge_select(stored, win, keys, c_cols, columns)
-
-
-def _merge_select(stored: DataFrame, win: DataFrame, keys: list[str],
-                  c_cols: list[str], columns: list[str]) -> DataFrame:
-    s = stored.select(*keys, F.lit(True).alias("__in_s"),
-                      *[F.col(c).alias(f"__s_{c}") for c in c_cols])
-    w = win.select(*keys, F.col("_op").alias("__op"),
-                   *[F.col(c).alias(f"__c_{c}") for c in c_cols])
-    j = s.join(w, keys, "full_outer")
-    newer = F.col("__op").isNotNull() & (position("__c__lsn") > position("__s__lsn"))
-    keep = F.when(newer, F.col("__op") != "D").otherwise(F.col("__in_s").isNotNull())
-    return j.where(keep).select(
-        *[F.col(k) for k in keys],
-        *[F.when(newer, F.col(f"__c_{c}")).otherwise(F.col(f"__s_{c}")).alias(c)
-          for c in c_cols]).select(*columns)
+    has_ord = "_ord" in changes.columns
+    cols = list(columns) + (["_deleted"] if keep_tombstones else [])
+    s = stored
+    if keep_tombstones and "_deleted" not in s.columns:
+        s = s.withColumn("_deleted", F.lit(False))
+    stored_op = F.when(F.col("_deleted"), "D").otherwise("S") if keep_tombstones else F.lit("S")
+    s = s.select(*cols, stored_op.alias("_op"), F.lit(1).alias("__prio"),
+                 F.lit(0).alias("__ord"))
+    c = changes.select(*[F.col(x) for x in columns],
+                       *([(F.col("_op") == "D").alias("_deleted")] if keep_tombstones else []),
+                       "_op", F.lit(0).alias("__prio"),
+                       (F.col("_ord") if has_ord else F.lit(0)).cast("int").alias("__ord"))
+    both = s.unionByName(c)
+    order = [position("_lsn"), F.col("__prio"), F.col("__ord")]
+    win = latest_per_key(both, keys, order)
+    if not keep_tombstones:
+        win = win.where(F.col("_op") != "D")
+    return win.select(*cols)
 
 
 def history_current(history: DataFrame, keys: list[str]) -> DataFrame:

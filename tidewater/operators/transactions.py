@@ -74,9 +74,10 @@ def assign_transactions(log: DataFrame, width: int = SEQ_RANGE) -> DataFrame:
     tag = F.col("tag")
     begin = F.when(tag == "B", F.struct(F.col("xid").alias("x"),
                                         F.col("commit_ts").alias("t")))
-    out = carry_forward(log, "seq", begin, "__begin", width=width)
-    out = carry_forward(out, "seq", F.when(tag == "C", F.col("commit_lsn")),
-                        "__commit", width=width, backward=True)
+    out = carry_forward(log, "seq",
+                        {"__begin": begin,
+                         "__commit": F.when(tag == "C", F.col("commit_lsn"))},
+                        width=width, directions={"__commit": True})
     return (out.withColumn("xid", F.col("__begin.x"))
             .withColumn("commit_ts", F.col("__begin.t"))
             .withColumn("commit_lsn", F.col("__commit"))
