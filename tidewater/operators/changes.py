@@ -37,16 +37,19 @@ class BoundLog:
 
 
 def bound_log(messages: DataFrame, committed_only: bool = True,
-              width: int = SEQ_RANGE) -> BoundLog:
+              width: int = SEQ_RANGE, distinct: bool = True) -> BoundLog:
     """Decode, place in transactions, drop replays and bind schemas.
 
     With ``committed_only`` the changes of transactions without a Commit are
-    left out.  Replayed deliveries (same lsn) count once.
+    left out.  With ``distinct`` replayed deliveries (same lsn) count once.
+    A merge may skip that shuffle: a replay is the same change at the same
+    position, so the per-key winner is the same with or without it.
     """
     ch = decoded_changes(messages, width)
     if committed_only:
         ch = ch.where(F.col("commit_lsn").isNotNull())
-    ch = distinct_by_lsn(ch)
+    if distinct:
+        ch = distinct_by_lsn(ch)
     spans = relation_spans(relation_messages(messages))
     return BoundLog(bind_schema(ch, spans), spans)
 

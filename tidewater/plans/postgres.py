@@ -104,8 +104,13 @@ def lsn_text_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------- change records
 
-def customers_log(spark: SparkSession, base_dir: str) -> tuple[BoundLog, TargetTable]:
-    log = bound_log(_wal(spark, base_dir))
+def customers_log(spark: SparkSession, base_dir: str,
+                  distinct: bool = True) -> tuple[BoundLog, TargetTable]:
+    """The bound log and the inventory.customers destination schema.
+
+    Merges pass ``distinct=False``: replays cannot change a per-key winner.
+    """
+    log = bound_log(_wal(spark, base_dir), distinct=distinct)
     return log, log.target(*CUSTOMERS)
 
 
@@ -161,7 +166,7 @@ def pg_typed_columns_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def pg_replica_merge_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Replica of inventory.customers: snapshot, then committed changes
     merged by position."""
-    log, target = customers_log(spark, base_dir)
+    log, target = customers_log(spark, base_dir, distinct=False)
     snap = _snapshot(spark, base_dir, target)
     changes = filled_changes(log, target, read_table(spark, base_dir, "src_customers"))
     return merge_changes(snap, changes, ["id"], target.names + ["_lsn"])
@@ -195,7 +200,7 @@ def delete_placeholders_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def cdc_merge_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Apply the log's changes to the stored replica without moving any key
     back to an older position."""
-    log, target = customers_log(spark, base_dir)
+    log, target = customers_log(spark, base_dir, distinct=False)
     stored = read_table(spark, base_dir, "replica_customers")
     changes = filled_changes(log, target, stored)
     cols = ["id", "first_name", "last_name", "email", "balance", "notes", "_lsn"]
@@ -295,7 +300,7 @@ def pg_route_tables_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def snapshot_handoff(spark: SparkSession, base_dir: str, start_lsn: int) -> DataFrame:
     """Snapshot plus only the changes committed after ``start_lsn``."""
-    log, target = customers_log(spark, base_dir)
+    log, target = customers_log(spark, base_dir, distinct=False)
     snap = _snapshot(spark, base_dir, target)
     changes = filled_changes(log, target, read_table(spark, base_dir, "src_customers"))
     changes = changes.where(F.col("_commit_lsn") > F.lit(start_lsn))

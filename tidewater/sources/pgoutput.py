@@ -164,13 +164,26 @@ def _decode_batches(batches):
             schema=RAW_ARROW_SCHEMA)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a CPU-bound Python step at least one partition per core.
+
+    A log landed as many files already reads in many partitions and is left
+    alone; a log that reads as a handful of partitions is spread round-robin
+    so the decode does not run in one task.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
+
+
 def decode_raw(messages: DataFrame) -> DataFrame:
     """Decode every message of a ``(seq, lsn, payload)`` log, all tags kept.
 
     Unknown tags fail the job.  ``commit_ts`` is derived JVM-side from the
     protocol time.
     """
-    raw = messages.select("seq", "lsn", "payload").mapInArrow(
+    raw = spread(messages.select("seq", "lsn", "payload")).mapInArrow(
         _decode_batches, RAW_SPARK_SCHEMA)
     return raw.withColumn("commit_ts", pg_epoch_to_timestamp("commit_micros"))
 
