@@ -104,21 +104,35 @@ def flat_resource(pages: DataFrame, res: Resource) -> FlatTable:
 
 @dataclass
 class Loaded:
-    """One resource's rows for this run: the table, its children and the
-    (parent_key, ts) values that advance the cursors."""
+    """One resource's rows for this run: the winning record per key (with
+    child arrays still attached), the table and child tables built from it,
+    and the (parent_key, ts) values that advance the cursors."""
     resource: Resource
-    table: DataFrame
-    children: dict[str, DataFrame] = field(default_factory=dict)
+    flat: FlatTable
+    winners: DataFrame
     cursor_values: DataFrame | None = None
 
+    @property
+    def table(self) -> DataFrame:
+        return self.flat.main(self.winners)
+
+    @property
+    def children(self) -> dict[str, DataFrame]:
+        kids = self.flat.children(self.resource.key, self.winners)
+        return {c: kids[c] for c in self.resource.children if c in kids}
+
     def selected(self) -> DataFrame:
         return conform(self.table, self.resource.columns)
 
+    def materialized(self) -> "Loaded":
+        """The same rows with their lineage cut by a reliable checkpoint, so
+        the table, its children and its counts are computed once."""
+        return Loaded(self.resource, self.flat, self.winners.checkpoint(eager=True),
+                      self.cursor_values)
+
 
 def _finish(ft: FlatTable, rows: DataFrame, res: Resource, order: list[Column]) -> Loaded:
-    won = latest_occurrence(rows, [res.key], order)
-    children = ft.children(res.key, won)
-    return Loaded(res, ft.main(won), {c: children[c] for c in res.children if c in children})
+    return Loaded(res, ft, latest_occurrence(rows, [res.key], order))
 
 
 def _incremental(pages: DataFrame, cursors: DataFrame, res: Resource,
@@ -308,11 +322,14 @@ def sync(spark: SparkSession, pages: DataFrame, cursors: DataFrame, dest: str,
     keys loaded and the failed parent pages."""
     from tidewater.sinks.upsert import upsert_with_children
 
-    repos = load_repositories(pages)
-    commits = load_commits(pages, cursors, start_date, lookback_days)
-    runs = load_workflow_runs(pages, cursors, start_date, lookback_days)
-    jobs = load_workflow_jobs(pages, runs.table.select("id"))
-    pulls = load_pull_requests(pages, cursors, start_date, lookback_days)
+    from tidewater.session import checkpoint_root
+
+    checkpoint_root(spark)
+    repos = load_repositories(pages).materialized()
+    commits = load_commits(pages, cursors, start_date, lookback_days).materialized()
+    runs = load_workflow_runs(pages, cursors, start_date, lookback_days).materialized()
+    jobs = load_workflow_jobs(pages, runs.table.select("id")).materialized()
+    pulls = load_pull_requests(pages, cursors, start_date, lookback_days).materialized()
     loaded = [repos, commits, runs, jobs, pulls]
     summary = []
     for ld in loaded:
