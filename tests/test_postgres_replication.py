@@ -72,3 +72,22 @@ def test_history_current_of_history_equals_merge(spark):
         .withColumn("_load_id", F.lit(1)).withColumn("_row_id", F.lit(""))
     current = history_current(hist, ["id"]).select(*COLS)
     assert _rows(current, COLS) == _rows(pg.pg_replica_merge_job(spark, base), COLS)
+
+
+def test_route_tables_writes_one_table_per_relation(spark, tmp_dir):
+    import os
+
+    from tidewater.sinks.tables import VersionedTable
+
+    base = data_dir("sf0.001")
+    wal = spark.read.parquet(os.path.join(base, "wal_messages.parquet"))
+    summary = {(r.table_schema, r.table_name): r.mode
+               for r in pg.route_tables(spark, wal, tmp_dir).collect()}
+    assert summary[("inventory", "customers")] == "merge"
+    customers = VersionedTable(spark, os.path.join(tmp_dir, "inventory.customers")).read()
+    from pyspark.sql import functions as F
+    changed = pg.wal_changes_job(spark, base).groupBy("id").agg(
+        F.max_by("_op", "_lsn").alias("op")).where("op != 'D'")
+    assert customers.count() == changed.count()
+    for (schema, table), mode in summary.items():
+        assert os.path.isdir(os.path.join(tmp_dir, f"{schema}.{table}"))

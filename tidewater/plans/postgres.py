@@ -283,19 +283,7 @@ def truncate_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def pg_route_tables_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """One destination per relation with a committed change: its latest
     column list, key, write mode and number of changes."""
-    log = bound_log(_wal(spark, base_dir))
-    counts = log.changes.groupBy("table_schema", "table_name").agg(
-        F.count(F.lit(1)).alias("changes"))
-    latest = log.spans.groupBy("table_schema", "table_name").agg(
-        F.max_by("rel_columns", "seq").alias("rc"))
-    out = counts.join(latest, ["table_schema", "table_name"])
-    key = F.transform(F.filter("rc", lambda c: c["key"]), lambda c: c["name"])
-    return out.select(
-        "table_schema", "table_name",
-        F.transform("rc", lambda c: c["name"]).alias("columns"),
-        key.alias("key"),
-        F.when(F.size(key) > 0, "merge").otherwise("append").alias("mode"),
-        "changes")
+    return pg_route_tables(bound_log(_wal(spark, base_dir)))
 
 
 def snapshot_handoff(spark: SparkSession, base_dir: str, start_lsn: int) -> DataFrame:
@@ -345,3 +333,54 @@ def skip_applied_changes_job(spark: SparkSession, base_dir: str) -> DataFrame:
     if applied is not None:
         recs = recs.where(F.col("_commit_lsn") > F.lit(applied))
     return recs.select("id", "_op", "_lsn", "_commit_lsn")
+
+
+def route_tables(spark: SparkSession, messages: DataFrame, dest: str,
+                 modes: dict[str, str] | None = None) -> DataFrame:
+    """Write one destination table per relation of the log.
+
+    Each relation (told apart by schema and name) gets its own schema,
+    resolved from its Relation messages, and its own write mode: ``merge``
+    for tables with a key, ``append`` (a change history) otherwise, unless
+    ``modes`` (``{"schema.table": mode}``) asks for something else.  Merging
+    a keyless table is refused.  Returns the routing summary.
+    """
+    from tidewater.sinks.tables import VersionedTable, join_path, write_append
+
+    log = bound_log(messages)
+    summary = pg_route_tables(log)
+    for row in summary.select("table_schema", "table_name", "key").collect():
+        name = f"{row.table_schema}.{row.table_name}"
+        mode = (modes or {}).get(name, "merge" if row.key else "append")
+        if mode == "merge" and not row.key:
+            raise ValueError(f"{name} has no primary key; it can only be appended")
+        target = log.target(row.table_schema, row.table_name)
+        recs = change_records(log, row.table_schema, row.table_name, target=target)
+        path = join_path(dest, name)
+        if mode == "append":
+            write_append(recs.drop("toasted"), path)
+            continue
+        recs = fill_unchanged(recs, target.keys[0], toastable(target)) \
+            if len(target.keys) == 1 else recs
+        cols = target.names + ["_lsn"]
+        table = VersionedTable(spark, path)
+        table.update(lambda old, recs=recs, cols=cols, keys=target.keys: merge_changes(
+            old if old is not None else recs.select(*cols).limit(0), recs, keys, cols))
+    return summary
+
+
+def pg_route_tables(log: BoundLog) -> DataFrame:
+    """Routing summary of a bound log: per relation with a committed change,
+    its latest column list, key, write mode and number of changes."""
+    counts = log.changes.groupBy("table_schema", "table_name").agg(
+        F.count(F.lit(1)).alias("changes"))
+    latest = log.spans.groupBy("table_schema", "table_name").agg(
+        F.max_by("rel_columns", "seq").alias("rc"))
+    out = counts.join(latest, ["table_schema", "table_name"])
+    key = F.transform(F.filter("rc", lambda c: c["key"]), lambda c: c["name"])
+    return out.select(
+        "table_schema", "table_name",
+        F.transform("rc", lambda c: c["name"]).alias("columns"),
+        key.alias("key"),
+        F.when(F.size(key) > 0, "merge").otherwise("append").alias("mode"),
+        "changes")
