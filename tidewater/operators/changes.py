@@ -37,20 +37,28 @@ class BoundLog:
 
 
 def bound_log(messages: DataFrame, committed_only: bool = True,
-              width: int = SEQ_RANGE, distinct: bool = True) -> BoundLog:
+              width: int = SEQ_RANGE, distinct: bool = True,
+              table: tuple[str, str] | None = None) -> BoundLog:
     """Decode, place in transactions, drop replays and bind schemas.
 
     With ``committed_only`` the changes of transactions without a Commit are
     left out.  With ``distinct`` replayed deliveries (same lsn) count once.
     A merge may skip that shuffle: a replay is the same change at the same
-    position, so the per-key winner is the same with or without it.
+    position, so the per-key winner is the same with or without it.  With
+    ``table`` (schema, name) only that table's changes are decoded; its
+    relation ids come from the few Relation messages.
     """
-    ch = decoded_changes(messages, width)
+    spans = relation_spans(relation_messages(messages))
+    ids = None
+    if table is not None:
+        ids = [r[0] for r in spans.where((F.col("table_schema") == table[0])
+                                         & (F.col("table_name") == table[1]))
+               .select("relation_id").distinct().collect()]
+    ch = decoded_changes(messages, width, relation_ids=ids)
     if committed_only:
         ch = ch.where(F.col("commit_lsn").isNotNull())
     if distinct:
         ch = distinct_by_lsn(ch)
-    spans = relation_spans(relation_messages(messages))
     return BoundLog(bind_schema(ch, spans), spans)
 
 

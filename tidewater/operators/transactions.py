@@ -111,16 +111,21 @@ def committed_changes(messages: DataFrame, max_seq: int,
                      released.alias("released"))
 
 
-def decoded_changes(messages: DataFrame, width: int = SEQ_RANGE) -> DataFrame:
+def decoded_changes(messages: DataFrame, width: int = SEQ_RANGE,
+                    relation_ids: list[int] | None = None) -> DataFrame:
     """Change messages decoded and placed in their transactions.
 
     Only I, U and D payloads go through the Python decoder; Begin and Commit
-    come from :func:`message_headers`.  Columns: seq, lsn, tag, xid,
-    commit_ts, commit_lsn, relation_id, old_kind, old_cells, new_cells.
+    come from :func:`message_headers`.  With ``relation_ids`` only changes of
+    those relations are decoded (the id is read JVM-side from the header).
+    Columns: seq, lsn, tag, xid, commit_ts, commit_lsn, relation_id,
+    old_kind, old_cells, new_cells.
     """
     tagged = messages.select("seq", "lsn", "payload", message_tag().alias("tag"))
-    changes = (decode_raw(tagged.where(F.col("tag").isin(*CHANGE_TAGS))
-                          .select("seq", "lsn", "payload"))
+    wanted = tagged.where(F.col("tag").isin(*CHANGE_TAGS))
+    if relation_ids is not None:
+        wanted = wanted.where(_uint(F.col("payload"), 2, 4).isin(*relation_ids))
+    changes = (decode_raw(wanted.select("seq", "lsn", "payload"))
                .select("seq", "lsn", "tag", "relation_id", "old_kind",
                        "old_cells", "new_cells"))
     bounds = (message_headers(tagged.where(F.col("tag").isin("B", "C"))

@@ -159,8 +159,15 @@ def customers_table(events: DataFrame) -> BinlogTable:
     return resolve_table(events, *CUSTOMERS)
 
 
+def table_events(spark: SparkSession, base_dir: str, schema: str, table: str) -> DataFrame:
+    """Distinct events of one table.  Copies of an event share its table, so
+    the table filter runs first and reaches the Parquet scan."""
+    raw = read_table(spark, base_dir, "binlog_rows")
+    return distinct_events(raw.where((F.col("schema") == schema) & (F.col("table") == table)))
+
+
 def _customer_records(spark: SparkSession, base_dir: str):
-    ev = _events(spark, base_dir)
+    ev = table_events(spark, base_dir, *CUSTOMERS)
     table = customers_table(ev)
     return change_records(binlog_changes(ev), table), table
 
@@ -181,10 +188,9 @@ def mysql_replica_merge_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def mysql_typed_columns_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Row images of shop.customers events converted by binlog column type."""
-    ev = _events(spark, base_dir)
+    ev = table_events(spark, base_dir, *CUSTOMERS)
     table = customers_table(ev)
-    ch = binlog_changes(ev).where((F.col("schema") == CUSTOMERS[0])
-                                  & (F.col("table") == CUSTOMERS[1]))
+    ch = binlog_changes(ev)
     return ch.select("log_file", "log_pos", "ord", *typed_image(table, "values")).select(
         "log_file", "log_pos", "ord", "id", "balance", "created_at", "updated_at",
         "birth_date", "is_active", "avatar", "prefs")
@@ -192,8 +198,7 @@ def mysql_typed_columns_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def geometry_to_geojson_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """GeoJSON of every distinct location value in shop.customers images."""
-    ev = _events(spark, base_dir).where((F.col("schema") == CUSTOMERS[0])
-                                        & (F.col("table") == CUSTOMERS[1]))
+    ev = table_events(spark, base_dir, *CUSTOMERS)
     rows = ev.select(F.explode("rows").alias("r"))
     vals = rows.select(F.col("r.before")["location"].alias("v")) \
         .unionByName(rows.select(F.col("r.after")["location"].alias("v"))) \

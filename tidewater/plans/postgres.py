@@ -110,7 +110,7 @@ def customers_log(spark: SparkSession, base_dir: str,
 
     Merges pass ``distinct=False``: replays cannot change a per-key winner.
     """
-    log = bound_log(_wal(spark, base_dir), distinct=distinct)
+    log = bound_log(_wal(spark, base_dir), distinct=distinct, table=CUSTOMERS)
     return log, log.target(*CUSTOMERS)
 
 
