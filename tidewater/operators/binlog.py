@@ -108,15 +108,14 @@ def typed_image(table: BinlogTable, image: str = "values",
     return out
 
 
-def change_records(changes: DataFrame, table: BinlogTable,
-                   server_offset: str = DEFAULT_SERVER_OFFSET) -> DataFrame:
-    """Typed change records of one table with ``_op``, ``_lsn``, ``_ord`` and
-    ``_deleted_ts``.  An update whose key changed adds a delete of the before
-    key at the same position and order."""
+def change_images(changes: DataFrame, table: BinlogTable) -> DataFrame:
+    """Untyped change images of one table: the text map ``__img`` with
+    ``_op``, ``_lsn``, ``ord`` and the delete time in ``__del``.  An update
+    whose key changed adds a delete of the before key at the same position
+    and order."""
     rows = changes.where((F.col("schema") == table.schema) & (F.col("table") == table.table))
-    keys = list(table.keys)
     changed = F.lit(False)
-    for k in keys:
+    for k in table.keys:
         changed = changed | ~F.col("before")[k].eqNullSafe(F.col("values")[k])
     key_change = (F.col("kind") == "update") & F.col("before").isNotNull() & changed
     main = F.struct(op_of(F.col("kind")).alias("op"), F.col("values").alias("img"),
@@ -125,13 +124,26 @@ def change_records(changes: DataFrame, table: BinlogTable,
                    F.col("event_ts").alias("del"))
     imgs = rows.withColumn("__i", F.explode(
         F.when(key_change, F.array(main, old)).otherwise(F.array(main))))
-    return _records(imgs, table, server_offset)
+    return imgs.select(F.col("__i.img").alias("__img"), F.col("__i.op").alias("_op"),
+                       "_lsn", "ord", F.col("__i.del").alias("__del"),
+                       "log_file", "log_pos", "event_ts")
 
 
-def _records(imgs: DataFrame, table: BinlogTable, server_offset: str) -> DataFrame:
-    flat = imgs.withColumn("__img", F.col("__i.img")) \
-        .withColumn("_op", F.col("__i.op")).withColumn("__del", F.col("__i.del"))
-    return flat.select(
+def key_columns(table: BinlogTable, image: str = "__img",
+                server_offset: str = DEFAULT_SERVER_OFFSET) -> list[Column]:
+    """The typed key columns of an image (cheap casts, no Python)."""
+    types = {c.name: c for c in table.columns}
+    return [text_to_value(F.col(image)[k], types[k].type_name, types[k].spark_type,
+                          server_offset).cast(types[k].spark_type).alias(k)
+            for k in table.keys]
+
+
+def change_records(changes: DataFrame, table: BinlogTable,
+                   server_offset: str = DEFAULT_SERVER_OFFSET) -> DataFrame:
+    """Typed change records of one table with ``_op``, ``_lsn``, ``_ord`` and
+    ``_deleted_ts`` (see :func:`change_images`)."""
+    imgs = change_images(changes, table)
+    return imgs.select(
         *typed_image(table, "__img", server_offset), "_op", "_lsn",
         F.col("ord").alias("_ord"), F.col("__del").alias("_deleted_ts"),
         "log_file", "log_pos", "event_ts")

@@ -179,11 +179,25 @@ def mysql_change_history_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def mysql_replica_merge_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Replica of shop.customers built from the binlog into an empty target."""
-    recs, table = _customer_records(spark, base_dir)
-    cols = table.names + ["_lsn"]
-    empty = recs.select(*cols).limit(0)
-    return merge_changes(empty, recs, list(table.keys), cols)
+    """Replica of shop.customers built from the binlog into an empty target.
+
+    The merge runs on the untyped text images with only the key typed, so
+    the conversions (the geometry one runs in Python) touch one winning row
+    per key rather than every change.
+    """
+    from tidewater.operators.binlog import change_images, key_columns
+
+    ev = table_events(spark, base_dir, *CUSTOMERS)
+    table = customers_table(ev)
+    imgs = change_images(binlog_changes(ev), table)
+    keys = list(table.keys)
+    raw = imgs.select(*key_columns(table), "__img", "_op", "_lsn",
+                      F.col("ord").alias("_ord"))
+    cols = keys + ["__img", "_lsn"]
+    won = merge_changes(raw.select(*cols).limit(0), raw, keys, cols)
+    values = [t for t, c in zip(typed_image(table, "__img"), table.columns)
+              if c.name not in keys]
+    return won.select(*keys, *values, "_lsn").select(*table.names, "_lsn")
 
 
 def mysql_typed_columns_job(spark: SparkSession, base_dir: str) -> DataFrame:
