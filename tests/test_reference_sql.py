@@ -8,7 +8,7 @@ import duckdb
 import pytest
 
 from conftest import data_dir
-from tidewater.plans import github, loads, mysql, postgres
+from tidewater.plans import github, loads, monitoring, mysql, postgres
 
 CASES = [
     (mysql.binlog_lsn_job, mysql.BINLOG_POSITIONS_SQL),
@@ -22,6 +22,8 @@ CASES = [
     (loads.reconcile_replica_job, loads.RECONCILIATION_SQL),
     (postgres.lsn_text_job, postgres.LSN_TEXT_SQL),
     (github.api_page_quarantine_job, github.UNUSABLE_PAGES_SQL),
+    (monitoring.wal_skipped_messages_job, monitoring.SKIPPED_MESSAGES_SQL),
+    (monitoring.reconcile_summary_job, monitoring.RECONCILE_SUMMARY_SQL),
 ]
 
 

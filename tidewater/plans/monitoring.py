@@ -10,11 +10,28 @@ from tidewater.operators.binlog import binlog_changes, distinct_events
 from tidewater.operators.changes import bound_log
 from tidewater.operators.intervals import format_gtid_set, merge_intervals
 from tidewater.plans.mysql import gtid_parts
+from tidewater.plans.loads import RECONCILIATION_SQL
 from tidewater.sources.tables import read_table
 
 OP_OF_TAG = {"I": "I", "U": "U", "D": "D"}
 
 
+#: Reference SQL (DuckDB) for the skipped messages per tag.
+SKIPPED_MESSAGES_SQL = """
+WITH t AS (SELECT chr(CAST('0x' || substr(hex(payload), 1, 2) AS INTEGER)) AS tag
+           FROM wal_messages)
+SELECT tag, count(*) AS messages FROM t
+WHERE tag IN ('T', 'Y', 'O', 'S', 'M')
+GROUP BY tag
+"""
+
+
+#: Reference SQL (DuckDB) for the keys per reconciliation status.
+RECONCILE_SUMMARY_SQL = f"""
+SELECT status, count(*) AS keys FROM ({RECONCILIATION_SQL}) GROUP BY status
+"""
+
+
 def log_high_water_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Highest position of each log, plus the MySQL last file, offset and
     executed GTID set, as one row."""
@@ -65,3 +82,21 @@ def changed_keys_estimate_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return _keyed_changes(spark, base_dir).groupBy(
         "source", "table_schema", "table_name").agg(
         F.approx_count_distinct("key", rsd=0.01).cast("double").alias("estimate"))
+
+
+def wal_skipped_messages_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many messages of each tag replication skips (truncate, type,
+    origin, stream and logical messages), read JVM-side from the first byte."""
+    from tidewater.sources.pgoutput import skipped_message_counts
+
+    return skipped_message_counts(read_table(spark, base_dir, "wal_messages")) \
+        .select("tag", F.col("count").alias("messages"))
+
+
+def reconcile_summary_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Keys per reconciliation status between the source snapshot and the
+    replica: how far the replica has drifted."""
+    from tidewater.plans.loads import reconcile_counts, reconcile_replica_job
+
+    return reconcile_counts(reconcile_replica_job(spark, base_dir)) \
+        .select("status", F.col("count").alias("keys"))
