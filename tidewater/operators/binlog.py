@@ -20,8 +20,6 @@ from tidewater.functions.mysqltypes import (
 from tidewater.functions.positions import binlog_position
 from tidewater.operators.carry import carry_forward
 
-KIND_OP = {"write": "I", "update": "U", "delete": "D"}
-
 #: Range width, in packed positions, used to split a table's event history:
 #: one binlog file per range.
 FILE_RANGE = 1 << 32

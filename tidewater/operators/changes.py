@@ -19,9 +19,6 @@ from tidewater.operators.relations import (
     TargetTable, bind_schema, relation_messages, relation_spans, resolve_target)
 from tidewater.operators.transactions import SEQ_RANGE, decoded_changes, distinct_by_lsn
 
-CHANGE_META = ["_op", "_lsn", "_commit_lsn", "_deleted_ts"]
-
-
 @dataclass
 class BoundLog:
     """A log's committed, de-duplicated changes bound to their relations."""

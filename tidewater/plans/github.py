@@ -10,7 +10,7 @@ arrays, and the cursors advance only after the data is written.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -136,8 +136,7 @@ def _finish(ft: FlatTable, rows: DataFrame, res: Resource, order: list[Column])
 
 
 def _incremental(pages: DataFrame, cursors: DataFrame, res: Resource,
-                 start_date: dt.datetime, lookback_days: int,
-                 order_latest: bool) -> tuple[FlatTable, DataFrame]:
+                 start_date: dt.datetime, lookback_days: int) -> tuple[FlatTable, DataFrame]:
     ft = flat_resource(pages, res)
     bounds = lookback_bounds(cursors, res.name, start_date, lookback_days)
     rows = with_bound(ft.table, bounds, start_date)
@@ -152,7 +151,7 @@ def load_repositories(pages: DataFrame) -> Loaded:
 
 def load_commits(pages: DataFrame, cursors: DataFrame, start_date: dt.datetime = START_DATE,
                  lookback_days: int = 1) -> Loaded:
-    ft, rows = _incremental(pages, cursors, COMMITS, start_date, lookback_days, False)
+    ft, rows = _incremental(pages, cursors, COMMITS, start_date, lookback_days)
     out = _finish(ft, rows, COMMITS, [])
     out.cursor_values = rows.select("parent_key", F.col(COMMITS.cursor).alias("ts"))
     return out
@@ -160,7 +159,7 @@ def load_commits(pages: DataFrame, cursors: DataFrame, start_date: dt.datetime =
 
 def load_workflow_runs(pages: DataFrame, cursors: DataFrame, start_date: dt.datetime = START_DATE,
                        lookback_days: int = 1) -> Loaded:
-    ft, rows = _incremental(pages, cursors, WORKFLOW_RUNS, start_date, lookback_days, True)
+    ft, rows = _incremental(pages, cursors, WORKFLOW_RUNS, start_date, lookback_days)
     out = _finish(ft, rows, WORKFLOW_RUNS, [F.col("updated_at")])
     out.cursor_values = rows.select("parent_key", F.col(WORKFLOW_RUNS.cursor).alias("ts"))
     return out

@@ -79,9 +79,6 @@ SELECT id,
 FROM j
 """
 
-LOAD_COLUMNS = {"_lsn": "bigint", "_deleted_ts": "timestamp", "_load_id": "bigint",
-                "_row_id": "string"}
-
 
 def append_rows(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """Stored rows followed by incoming rows in the stored columns; columns

@@ -13,9 +13,6 @@ from tidewater.plans.mysql import gtid_parts
 from tidewater.plans.loads import RECONCILIATION_SQL
 from tidewater.sources.tables import read_table
 
-OP_OF_TAG = {"I": "I", "U": "U", "D": "D"}
-
-
 #: Reference SQL (DuckDB) for the skipped messages per tag.
 SKIPPED_MESSAGES_SQL = """
 WITH t AS (SELECT chr(CAST('0x' || substr(hex(payload), 1, 2) AS INTEGER)) AS tag

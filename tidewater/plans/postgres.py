@@ -25,19 +25,15 @@ from tidewater.operators.changes import (
 from tidewater.operators.merge import (
     fill_unchanged, merge_changes)
 from tidewater.operators.relations import (
-    TargetTable, bind_schema, public_if_empty, relation_messages,
+    TargetTable, bind_schema, relation_messages,
     relation_spans, schema_versions, version_column_types)
 from tidewater.operators.transactions import (
-    committed_changes, decoded_changes, distinct_by_lsn, message_headers,
+    committed_changes, distinct_by_lsn, message_headers,
     message_tag, wal_transactions)
 from tidewater.sources.pgoutput import decode_raw, wal_decode
 from tidewater.sources.tables import read_table
 
 CUSTOMERS = ("inventory", "customers")
-REPLICA_COLUMNS = ["id", "first_name", "last_name", "email", "balance",
-                   "created_at", "is_active", "notes", "avatar", "prefs",
-                   "loyalty_tier"]
-
 
 #: Reference SQL (DuckDB) for the HI/LO text of every distinct position.
 LSN_TEXT_SQL = """
