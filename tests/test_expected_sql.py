@@ -47,7 +47,7 @@ def _key(t):
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, scale, job, sql):
+def test_matches_expected_sql(spark, scale, job, sql):
     base = data_dir(scale)
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")

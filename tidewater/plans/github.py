@@ -26,7 +26,7 @@ from tidewater.sources.tables import read_table
 
 POSITION = ["parent_key", "slice", "page", "pos"]
 
-#: Reference SQL (DuckDB) for the landed pages that cannot be used.
+#: Expected-result SQL (DuckDB) for the landed pages that cannot be used.
 UNUSABLE_PAGES_SQL = """
 SELECT resource, parent_key, slice, page,
   CASE WHEN error IS NOT NULL THEN 'error' WHEN body IS NULL THEN 'no_body'

@@ -20,19 +20,19 @@ from tidewater.sources.tables import read_table
 
 CUSTOMER_COLUMNS = ["id", "first_name", "last_name", "email", "balance", "created_at",
                     "is_active", "notes", "avatar", "prefs"]
-#: Reference SQL (DuckDB) for an append: stored rows then incoming rows.
+#: Expected-result SQL (DuckDB) for an append: stored rows then incoming rows.
 APPENDED_ROWS_SQL = """
 SELECT id, email, _load_id FROM replica_customers
 UNION ALL
 SELECT id, email, CAST(NULL AS BIGINT) FROM src_customers
 """
 
-#: Reference SQL (DuckDB) for a replace: exactly the incoming rows.
+#: Expected-result SQL (DuckDB) for a replace: exactly the incoming rows.
 REPLACED_ROWS_SQL = """
 SELECT id, first_name, last_name, email, balance FROM src_customers
 """
 
-#: Reference SQL (DuckDB) for an upsert on id (incoming ids are unique).
+#: Expected-result SQL (DuckDB) for an upsert on id (incoming ids are unique).
 UPSERTED_ROWS_SQL = """
 SELECT id, first_name, last_name, email, balance, 'incoming' AS source FROM src_customers
 UNION ALL
@@ -40,7 +40,7 @@ SELECT id, first_name, last_name, email, balance, 'stored' FROM replica_customer
 WHERE NOT EXISTS (SELECT 1 FROM src_customers s WHERE s.id = r.id)
 """
 
-#: Reference SQL (DuckDB) for the current state of an append-only history.
+#: Expected-result SQL (DuckDB) for the current state of an append-only history.
 CURRENT_STATE_SQL = """
 SELECT id, first_name, last_name, email, balance, notes, _lsn, _load_id FROM (
   SELECT *, row_number() OVER (PARTITION BY id
@@ -49,14 +49,14 @@ SELECT id, first_name, last_name, email, balance, notes, _lsn, _load_id FROM (
 WHERE rn = 1 AND _deleted_ts IS NULL
 """
 
-#: Reference SQL (DuckDB) for the stable row ids of snapshot rows.
+#: Expected-result SQL (DuckDB) for the stable row ids of snapshot rows.
 ROW_LINEAGE_SQL = """
 SELECT id, CAST(1767100000 AS BIGINT) AS _load_id,
        sha256('inventory.customers|' || CAST(id AS VARCHAR) || '|') AS _row_id
 FROM src_customers
 """
 
-#: Reference SQL (DuckDB) for the key-by-key comparison of source and replica.
+#: Expected-result SQL (DuckDB) for the key-by-key comparison of source and replica.
 RECONCILIATION_SQL = """
 WITH r AS (SELECT * FROM replica_customers WHERE _deleted_ts IS NULL),
 j AS (

@@ -13,7 +13,7 @@ from tidewater.plans.mysql import gtid_parts
 from tidewater.plans.loads import RECONCILIATION_SQL
 from tidewater.sources.tables import read_table
 
-#: Reference SQL (DuckDB) for the skipped messages per tag.
+#: Expected-result SQL (DuckDB) for the skipped messages per tag.
 SKIPPED_MESSAGES_SQL = """
 WITH t AS (SELECT chr(CAST('0x' || substr(hex(payload), 1, 2) AS INTEGER)) AS tag
            FROM wal_messages)
@@ -23,7 +23,7 @@ GROUP BY tag
 """
 
 
-#: Reference SQL (DuckDB) for the keys per reconciliation status.
+#: Expected-result SQL (DuckDB) for the keys per reconciliation status.
 RECONCILE_SUMMARY_SQL = f"""
 SELECT status, count(*) AS keys FROM ({RECONCILIATION_SQL}) GROUP BY status
 """

@@ -23,14 +23,14 @@ from tidewater.sources.tables import read_table
 
 CUSTOMERS = ("shop", "customers")
 
-#: Reference SQL (DuckDB) for the distinct event positions.
+#: Expected-result SQL (DuckDB) for the distinct event positions.
 BINLOG_POSITIONS_SQL = """
 SELECT DISTINCT log_file, log_pos,
        (CAST(string_split(log_file, '.')[-1] AS BIGINT) << 32) | log_pos AS position
 FROM binlog_rows
 """
 
-#: Reference SQL (DuckDB) for the shop event rows kept by the table globs.
+#: Expected-result SQL (DuckDB) for the shop event rows kept by the table globs.
 SHOP_TABLES_BY_GLOB_SQL = """
 SELECT log_file, log_pos, schema, "table", kind
 FROM binlog_rows
@@ -40,7 +40,7 @@ WHERE schema = 'shop'
   AND NOT regexp_full_match("table", '.*_log')
 """
 
-#: Reference SQL (DuckDB) for the destination type of each binlog column.
+#: Expected-result SQL (DuckDB) for the destination type of each binlog column.
 BINLOG_COLUMN_TYPES_SQL = """
 WITH cols AS (
   SELECT DISTINCT schema, "table", c.name AS column_name, c.type AS type,

@@ -35,7 +35,7 @@ from tidewater.sources.tables import read_table
 
 CUSTOMERS = ("inventory", "customers")
 
-#: Reference SQL (DuckDB) for the HI/LO text of every distinct position.
+#: Expected-result SQL (DuckDB) for the HI/LO text of every distinct position.
 LSN_TEXT_SQL = """
 SELECT DISTINCT lsn, printf('%X/%08X', lsn >> 32, lsn & 4294967295) AS lsn_text, lsn AS lsn_back
 FROM wal_messages
