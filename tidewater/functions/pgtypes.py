@@ -19,6 +19,13 @@ BOOL, BYTEA, INT8, INT2, INT4, TEXT, JSON, FLOAT4, FLOAT8 = 16, 17, 20, 21, 23,
 VARCHAR, DATE, TIME, TIMESTAMP, TIMESTAMPTZ, NUMERIC, JSONB = 1043, 1082, 1083, 1114, 1184, 1700, 3802
 
 
+#: Fixed-width types, which Postgres stores inline and never TOASTs:
+#: boolean, int8, int2, int4, float4, float8, date, time, timestamp,
+#: timestamptz.
+FIXED_WIDTH_OIDS = frozenset({BOOL, INT8, INT2, INT4, FLOAT4, FLOAT8, DATE, TIME,
+                              TIMESTAMP, TIMESTAMPTZ})
+
+
 def numeric_precision(modifier: Column) -> Column:
     """Precision encoded in a numeric type modifier: ((m-4)>>16)&65535."""
     return F.shiftright(modifier - 4, 16).bitwiseAND(65535)

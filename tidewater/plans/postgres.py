@@ -126,8 +126,12 @@ def _snapshot(spark: SparkSession, base_dir: str, target: TargetTable) -> DataFr
 
 
 def toastable(target: TargetTable) -> list[str]:
-    """Columns an update may mark unchanged: every non-key column."""
-    return [c.name for c in target.columns if not c.is_key]
+    """Columns an update may mark unchanged: non-key columns of types that
+    can be stored out of line (fixed-width types never are)."""
+    from tidewater.functions.pgtypes import FIXED_WIDTH_OIDS
+
+    return [c.name for c in target.columns
+            if not c.is_key and c.type_oid not in FIXED_WIDTH_OIDS]
 
 
 def filled_changes(log: BoundLog, target: TargetTable, fallback: DataFrame) -> DataFrame:
