@@ -171,8 +171,14 @@ def spread(df: DataFrame) -> DataFrame:
     alone; a log that reads as a handful of partitions is spread round-robin
     so the decode does not run in one task.
     """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
+    try:
+        parallelism = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without a local SparkContext (Spark Connect) keep the
+        # plan as it is.
+        return df
+    if partitions < parallelism:
         return df.repartition(parallelism)
     return df
 
