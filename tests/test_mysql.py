@@ -115,3 +115,29 @@ def test_replica_merge_matches_sequential_model(spark, scale):
         assert (bytes(row.avatar) if row.avatar is not None else None) == vals.get("avatar")
         if vals.get("location") is not None:
             assert json.loads(row.location) == json.loads(vals["location"])
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_schema_versions_match_sequential_walk(spark, scale):
+    base = data_dir(scale)
+    events = {}
+    for e in read_rows(os.path.join(base, "binlog_rows.parquet")):
+        events.setdefault((e["log_file"], e["log_pos"]), e)
+    ordered = sorted(events.values(),
+                     key=lambda e: ((int(e["log_file"].rsplit(".", 1)[1]) << 32) | e["log_pos"]))
+    last, starts = {}, {}
+    for e in ordered:
+        key = (e["schema"], e["table"])
+        sig = [(c["name"], c["type"]) for c in e["columns"]]
+        if last.get(key) != sig:
+            pos = (int(e["log_file"].rsplit(".", 1)[1]) << 32) | e["log_pos"]
+            starts.setdefault(key, []).append((pos, [n for n, _ in sig]))
+        last[key] = sig
+    want = []
+    for key, vs in starts.items():
+        for i, (pos, names) in enumerate(vs):
+            nxt = vs[i + 1][0] if i + 1 < len(vs) else None
+            want.append((*key, i + 1, tuple(names), pos, nxt))
+    got = [(r.schema, r.table, r.version, tuple(r.column_names), r.valid_from, r.valid_to)
+           for r in mysql.binlog_schema_versions_job(spark, base).collect()]
+    assert sorted(got) == sorted(want)
