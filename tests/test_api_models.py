@@ -132,3 +132,44 @@ def test_issues_use_minute_floored_cursor(spark, scale):
             if d is not None and d >= b:
                 keep_latest(best, r["id"], (d, p["slice"], p["page"], i), r)
     assert {r.id for r in jira.jira_issues_job(spark, base).collect()} == set(best)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_advanced_cursors_match_model(spark, scale):
+    base = data_dir(scale)
+    pages = usable_pages(base)
+    failed = {(r["resource"], r["parent_key"])
+              for r in pq.read_table(f"{base}/api_pages.parquet").to_pylist()
+              if r["error"] is not None}
+    fields = {"commits": lambda r: ((r.get("commit") or {}).get("committer") or {}).get("date"),
+              "workflow_runs": lambda r: r.get("created_at"),
+              "pull_requests": lambda r: r.get("updated_at")}
+    want = {}
+    for res, get in fields.items():
+        cursors = saved(base, res)
+        newest = {}
+        by_key = {}
+        for p in pages:
+            if p["resource"] == res:
+                by_key.setdefault((p["parent_key"], p["slice"]), []).append(p)
+        for (pk, _), ps in by_key.items():
+            b = bound(cursors, pk)
+            for p in sorted(ps, key=lambda x: x["page"]):
+                recs = records(p, "workflow_runs" if res == "workflow_runs" else None)
+                kept = [ts(get(r)) for r in recs if get(r) and ts(get(r)) >= b]
+                if res == "pull_requests" and not kept:
+                    break
+                for k in kept:
+                    newest[pk] = max(newest.get(pk, k), k)
+        for pk in set(cursors) | set(newest):
+            old = cursors.get(pk)
+            if (res, pk) in failed:
+                value = old
+            else:
+                value = max(x for x in (old, newest.get(pk)) if x is not None)
+            if value is not None:
+                want[(res, pk)] = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    got = {(r.resource, r.parent_key): r.cursor.astimezone(dt.timezone.utc).replace(tzinfo=None)
+           if r.cursor.tzinfo else r.cursor
+           for r in github.advance_cursors_job(spark, base).collect()}
+    assert got == want
