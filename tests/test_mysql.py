@@ -141,3 +141,27 @@ def test_schema_versions_match_sequential_walk(spark, scale):
     got = [(r.schema, r.table, r.version, tuple(r.column_names), r.valid_from, r.valid_to)
            for r in mysql.binlog_schema_versions_job(spark, base).collect()]
     assert sorted(got) == sorted(want)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_change_history_rows_per_operation(spark, scale):
+    base = data_dir(scale)
+    events = {}
+    for e in read_rows(os.path.join(base, "binlog_rows.parquet")):
+        events.setdefault((e["log_file"], e["log_pos"]), e)
+    want = {}
+    for e in events.values():
+        if (e["schema"], e["table"]) != ("shop", "customers"):
+            continue
+        op = {"write": "I", "update": "U", "delete": "D"}[e["kind"]]
+        for r in e["rows"]:
+            want[op] = want.get(op, 0) + 1
+            if e["kind"] == "update" and r["before"] is not None and \
+                    dict(r["before"]).get("id") != dict(r["after"]).get("id"):
+                want["D"] = want.get("D", 0) + 1
+    hist = mysql.mysql_change_history_job(spark, base)
+    got = {r["_op"]: r["count"] for r in hist.groupBy("_op").count().collect()}
+    assert got == want
+    deletes = hist.where("_op = 'D'")
+    assert deletes.where("_deleted_ts IS NULL").count() == 0
+    assert hist.where("_op != 'D' AND _deleted_ts IS NOT NULL").count() == 0
