@@ -91,3 +91,17 @@ def test_route_tables_writes_one_table_per_relation(spark, tmp_dir):
     assert customers.count() == changed.count()
     for (schema, table), mode in summary.items():
         assert os.path.isdir(os.path.join(tmp_dir, f"{schema}.{table}"))
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_delete_placeholders_fill_the_version_in_force(spark, scale):
+    base = data_dir(scale)
+    out = pg.delete_placeholders_job(spark, base)
+    deletes = pg.wal_changes_job(spark, base).where("_op = 'D'")
+    assert out.count() == deletes.count()
+    base_cols = [c for c in COLS if c not in ("loyalty_tier", "_lsn")]
+    nulls = " OR ".join(f"{c} IS NULL" for c in base_cols)
+    assert out.where(nulls).count() == 0
+    assert out.where("avatar != X'20' AND first_name = ''").count() == 0
+    assert out.where("loyalty_tier IS NULL").count() + out.where("loyalty_tier = ''").count() \
+        == out.count()
