@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import licenses, neighbors, packing, quality, repeats, secret_scan, simhash, token_files, toxicity
+from tidewater.llm import licenses, mixing, neighbors, packing, quality, repeats, secret_scan, simhash, token_files, toxicity
 from tidewater.session import checkpoint_root, scratch_path
 from tidewater.sources.tables import read_table
 
@@ -56,6 +56,13 @@ def quality_job(spark: SparkSession, base_dir: str) -> DataFrame:
         "p_good")
 
 
+def mixing_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The words that a mix of all sources takes from every document."""
+    checkpoint_root(spark)
+    sizes = mixing.text_sizes(read_table(spark, base_dir, "documents"))
+    return mixing.words_taken(sizes.checkpoint())
+
+
 def nearest_vectors_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ten nearest vectors of every hundredth vector."""
     vectors = read_table(spark, base_dir, "embeddings")

@@ -197,7 +197,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: in
         cut, "doc_id long, piece int, start long, length long, ids_crc32 long, ids binary")
 
 
-def pack(pieces: DataFrame, capacity: int, key: tuple[str, ...] = ("doc_id", "piece")) -> DataFrame:
+def pack(pieces: DataFrame, capacity: int, key: tuple[str, ...] = ("doc_id", "piece", "ids_crc32")) -> DataFrame:
     """Add sequence_id and offset to ``pieces``, which has a column ``length``
     from 1 to ``capacity``.
 

@@ -25,9 +25,10 @@ WINDOW_WORDS = 8
 #: For each rule, when it votes good and when it votes bad.
 RULES = {
     "length": ("n_words >= 50", "n_words < 30"),
-    "word_length": ("word_chars between 3 * n_words and 10 * n_words",
-                    "word_chars < 2 * n_words or word_chars > 14 * n_words"),
-    "symbols": ("50 * n_symbols <= n_words", "10 * n_symbols > n_words"),
+    "word_length": ("word_chars between 3 * n_words and 7 * n_words",
+                    "word_chars < 2 * n_words or word_chars > 12 * n_words"),
+    "symbols_by_word": ("100 * n_symbols <= n_words", "10 * n_symbols > n_words"),
+    "symbols_by_letter": ("1000 * n_symbols <= word_chars", "50 * n_symbols > word_chars"),
     "lines": ("10 * n_dup_lines <= n_lines", "10 * n_dup_lines > 3 * n_lines"),
     "repetition": ("20 * n_repeat_words <= n_words", "5 * n_repeat_words > n_words"),
 }
@@ -35,9 +36,9 @@ RULES = {
 VOTES = (-1, 0, 1)
 
 #: How often rules are thought to cast each vote on good and on bad documents
-#: before any are seen, and the number of documents that this counts for.
+#: before any are seen.  This counts for some documents and a share of them all.
 BELIEF = {True: {-1: 0.02, 0: 0.28, 1: 0.7}, False: {-1: 0.4, 0: 0.25, 1: 0.35}}
-BELIEF_DOCUMENTS = 20
+BELIEF_DOCUMENTS, BELIEF_SHARE = 20, 0.1
 
 
 def text_counts(docs: DataFrame) -> DataFrame:
@@ -106,6 +107,7 @@ def estimate_accuracies(patterns: list[tuple[tuple[int, ...], int]], rounds: int
     weight of some documents, so that a rule that never votes stays harmless and
     good and bad do not change places.
     """
+    believed = BELIEF_DOCUMENTS + BELIEF_SHARE * sum(n for _, n in patterns)
     rules = range(len(patterns[0][0]) if patterns else 0)
     found = Accuracies(0.8, [BELIEF[True]] * len(rules), [BELIEF[False]] * len(rules))
     for _ in range(rounds):
@@ -114,8 +116,8 @@ def estimate_accuracies(patterns: list[tuple[tuple[int, ...], int]], rounds: int
 
         def shares(of_good: bool) -> list[dict[int, float]]:
             mass = [n * (s if of_good else 1 - s) for (_, n), s in zip(patterns, sure)]
-            all_mass = BELIEF_DOCUMENTS + sum(mass)
-            return [{v: (BELIEF_DOCUMENTS * BELIEF[of_good][v] + sum(
+            all_mass = believed + sum(mass)
+            return [{v: (believed * BELIEF[of_good][v] + sum(
                 m for (p, _), m in zip(patterns, mass) if p[r] == v)) / all_mass for v in VOTES} for r in rules]
 
         good = (8 + sum(n * s for (_, n), s in zip(patterns, sure))) / (10 + sum(n for _, n in patterns))
