@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.llm.running import running_total
+from tidewater.session import checkpoint_root
 
 #: Words of a block, slots of an output shard, and how often a word may be taken.
 BLOCK_WORDS = 64
@@ -126,7 +127,8 @@ def mixed_texts(docs: DataFrame, block_words: int = 1024) -> DataFrame:
     words taken then, in order; a text taken whole stays as it is.  All other
     columns are repeated.  Rows without a doc_id or a word are never taken.
     """
-    parts = mix(text_sizes(docs).where("doc_id is not null"), block_words)
+    checkpoint_root(docs.sparkSession)
+    parts = mix(text_sizes(docs.where("doc_id is not null")).checkpoint(), block_words)
     turns = parts.groupBy(F.col("doc_id").alias("__of"), "turn").agg(
         F.array_sort(F.collect_list(F.struct("first_word", "n_words"))).alias("__parts"),
         F.sum("n_words").alias("__taken"))

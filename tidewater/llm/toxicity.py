@@ -32,7 +32,7 @@ IDENTITY_TERMS = (
 
 #: Cells that words are hashed to, and labelled texts that a model is fitted on at most.
 CELL_BITS = 18
-SAMPLE_TEXTS = 20_000
+SAMPLE_TEXTS = 10_000
 
 #: Characters that are cut from both ends of a word.
 MARKS = b".,;:!?\"'()[]{}<>*#$%&|_-"
