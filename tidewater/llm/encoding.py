@@ -4,6 +4,10 @@ from __future__ import annotations
 
 import os
 import re
+import sys
+import types
+
+import numpy as np
 
 #: White space of the Unicode standard, which tokenizers split at.
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -12,43 +16,60 @@ SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: most one white-space character before it, or the rest of a longer gap.
 WITH_SPACE = re.compile(f"[{SPACE}]?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]")
 
-#: Distinct pieces kept per task.
-KEPT_PIECES = 400_000
+#: Distinct pieces that a Python worker keeps.
+KEPT_PIECES = 1_000_000
+
+
+def _kept(path: str) -> tuple:
+    """The tokenizer of a file and the pieces that it has encoded.
+
+    Both outlive the task: Spark's Python workers run many tasks, and most words
+    of the next one are known by then.  Functions are shipped by value, so their
+    module's globals would not last; a module of the worker's own does.
+    """
+    from tokenizers import Tokenizer
+
+    state = sys.modules.setdefault("tidewater_worker_state", types.ModuleType("tidewater_worker_state"))
+    encoders = state.__dict__.setdefault("encoders", {})
+    if path not in encoders:
+        encoders[path] = Tokenizer.from_file(path), {}
+    return encoders[path]
 
 
 class TextEncoder:
     """Encodes texts as the tokenizer in ``path`` does, as little-endian
     unsigned 32-bit ids.
 
-    ``keeps_space`` says whether white space is part of the tokens.  Texts that
-    may hold a special token's string are encoded as a whole.
+    ``plain`` says that the tokenizer drops white space and lowers its input;
+    else it must be a byte-level one that keeps both.  Texts that may hold a
+    special token's string are encoded as a whole.
     """
 
-    def __init__(self, path: str, keeps_space: bool):
+    def __init__(self, path: str, plain: bool):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        self.keeps_space = keeps_space
-        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.known: dict = {}
+        self.plain = plain
+        self.tokenizer, self.known = _kept(path)
+        self.special = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
 
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        import numpy as np
+    def _whole(self, text: bytes) -> bytes:
+        return np.array(self.tokenizer.encode(text.decode(), add_special_tokens=False).ids, "<u4").tobytes()
 
-        found = self.tokenizer.encode_batch(texts, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
+    def _learn(self, pieces: list) -> None:
+        """Encode new pieces, each on its own."""
+        texts = [p.decode() for p in pieces] if self.plain else pieces
+        found = self.tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
+        ids = np.array(found.ids, "<u4").tobytes()
+        bounds = (4 * np.searchsorted(np.array(found.word_ids, np.int64), np.arange(len(pieces) + 1))).tolist()
+        self.known.update(zip(pieces, (ids[a:b] for a, b in zip(bounds, bounds[1:]))))
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each UTF-8 text."""
-        split = (lambda t: WITH_SPACE.findall(t.decode())) if self.keeps_space else bytes.split
-        special = [s.encode() for s in self.special]
-        pieces = [None if any(s in t for s in special) else split(t) for t in texts]
+        split = (lambda t: t.lower().split()) if self.plain else (lambda t: WITH_SPACE.findall(t.decode()))
+        pieces = [None if any(s in t for s in self.special) else split(t) for t in texts]
         if len(self.known) > KEPT_PIECES:
             self.known.clear()
-        new = list({p for each in pieces if each for p in each}.difference(self.known))
-        as_text = new if self.keeps_space else [p.decode() for p in new]
-        self.known.update(zip(new, self._ids(as_text)))
+        new = set().union(*filter(None, pieces)).difference(self.known)
+        if new:
+            self._learn(list(new))
         look_up = self.known.__getitem__
-        return [self._ids([t.decode()])[0] if each is None else b"".join(map(look_up, each))
-                for t, each in zip(texts, pieces)]
+        return [self._whole(t) if each is None else b"".join(map(look_up, each)) for t, each in zip(texts, pieces)]

@@ -178,7 +178,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: in
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = TextEncoder(tokenizer_path, keeps_space=True), np.array([end_id], "<u4").tobytes()
+        encoder, end = TextEncoder(tokenizer_path, plain=False), np.array([end_id], "<u4").tobytes()
         for batch in slices(batches):
             rows = []
             for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(utf8(batch["text"]))):

@@ -102,7 +102,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_path: str, end_id: int,
     """
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, shard, segment = TextEncoder(tokenizer_path, keeps_space=False), TaskContext.get().partitionId(), 0
+        encoder, shard, segment = TextEncoder(tokenizer_path, plain=True), TaskContext.get().partitionId(), 0
         end = struct.pack("<I", end_id)
         doc_ids, lengths, ids, total = [], [], [], 0
 
