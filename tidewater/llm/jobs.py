@@ -16,7 +16,7 @@ from tidewater.session import checkpoint_root, scratch_path
 from tidewater.sources.tables import read_table
 
 #: Documents whose labels no model sees.
-HELD_OUT = F.expr("crc32(cast(doc_id as string)) % 5 = 0")
+HELD_OUT = "crc32(cast(doc_id as string)) % 5 = 0"
 
 
 def tokenizer_path(name: str) -> str:
@@ -71,7 +71,7 @@ def nearest_vectors_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def toxicity_model(spark: SparkSession, docs: DataFrame, base_dir: str) -> toxicity.Model:
     """A model of the labels of ``docs``, a fifth of which are held out."""
-    labels = read_table(spark, base_dir, "labels").where(~HELD_OUT).select("doc_id", "toxic")
+    labels = read_table(spark, base_dir, "labels").where(~F.expr(HELD_OUT)).select("doc_id", "toxic")
     return toxicity.train(docs.select("doc_id", "text").join(labels, "doc_id").select("text", "toxic"))
 
 
@@ -79,7 +79,7 @@ def toxicity_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """A toxicity score for every document."""
     docs = documents(spark, base_dir)
     scores = toxicity.score_toxicity(docs, toxicity_model(spark, docs, base_dir))
-    return scores.select("doc_id", HELD_OUT.alias("held_out"), "score",
+    return scores.select("doc_id", F.expr(HELD_OUT).alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
