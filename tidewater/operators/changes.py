@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tidewater.functions.pgtypes import placeholder, text_to_type
 from tidewater.operators.relations import (
     TargetTable, bind_schema, relation_messages, relation_spans, resolve_target)
-from tidewater.operators.transactions import SEQ_RANGE, decoded_changes, distinct_by_lsn
+from tidewater.operators.transactions import SEQ_RANGE, decoded_changes, distinct_by_lsn, message_headers
 
 @dataclass
 class BoundLog:
@@ -35,7 +35,8 @@ class BoundLog:
 
 def bound_log(messages: DataFrame, committed_only: bool = True,
               width: int = SEQ_RANGE, distinct: bool = True,
-              table: tuple[str, str] | None = None) -> BoundLog:
+              table: tuple[str, str] | None = None,
+              late_relations: bool = False) -> BoundLog:
     """Decode, place in transactions, drop replays and bind schemas.
 
     With ``committed_only`` the changes of transactions without a Commit are
@@ -43,11 +44,14 @@ def bound_log(messages: DataFrame, committed_only: bool = True,
     A merge may skip that shuffle: a replay is the same change at the same
     position, so the per-key winner is the same with or without it.  With
     ``table`` (schema, name) only that table's changes are decoded; its
-    relation ids come from the few Relation messages.
+    relation ids come from the few Relation messages.  A change with no earlier
+    Relation message fails the job, whatever its table; with ``late_relations``
+    it is bound to the relation's first one.
     """
-    spans = relation_spans(relation_messages(messages))
+    spans = relation_spans(relation_messages(messages), late_relations)
     ids = None
     if table is not None:
+        _check_relations(messages, spans)
         ids = [r[0] for r in spans.where((F.col("table_schema") == table[0])
                                          & (F.col("table_name") == table[1]))
                .select("relation_id").distinct().collect()]
@@ -59,6 +63,18 @@ def bound_log(messages: DataFrame, committed_only: bool = True,
     return BoundLog(bind_schema(ch, spans), spans)
 
 
+def _check_relations(messages: DataFrame, spans: DataFrame) -> None:
+    """Fail if a relation's first change comes before its first Relation message."""
+    first = (message_headers(messages).where(F.col("tag").isin("I", "U", "D"))
+             .groupBy(F.col("relation_id").alias("of")).agg(F.min("seq").alias("first_seq")))
+    known = spans.groupBy("relation_id").agg(F.min("valid_from_seq").alias("known_from"))
+    early = first.join(known, F.col("of") == F.col("relation_id"), "left").where(
+        F.col("known_from").isNull() | (F.col("first_seq") < F.col("known_from"))).first()
+    if early:
+        raise ValueError(f"change at seq {early['first_seq']} names relation {early['of']} "
+                         "before any Relation message")
+
+
 def _key_changed(target: TargetTable) -> Column:
     old, new = F.col("old_values"), F.col("values")
     if not target.keys:

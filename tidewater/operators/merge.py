@@ -37,14 +37,14 @@ def latest_per_key(df: DataFrame, keys: list[str], order: list[Column]) -> DataF
             .select(*[F.col(f"__w.{c}").alias(c) for c in cols]))
 
 
-def fill_unchanged(records: DataFrame, key: str, columns: list[str],
+def fill_unchanged(records: DataFrame, key: str | list[str], columns: list[str],
                    fallback: DataFrame | None = None,
                    width: int = LSN_RANGE) -> DataFrame:
     """Fill unchanged-TOAST cells from the key's previous value.
 
     For each column named in a row's ``toasted`` list the value comes from
     the latest earlier (by ``_lsn``) insert or update of the same key that
-    carried the column, else from ``fallback`` (a table keyed by ``key``),
+    carried the column, else from ``fallback`` (a table keyed by ``key``, one column or more),
     else stays NULL.  Adds ``filled``: false when some toasted cell found no
     earlier value.  ``fallback`` rows join the lookup as the earliest
     carriers of their keys, so no separate join is needed; the lookup splits
@@ -53,11 +53,12 @@ def fill_unchanged(records: DataFrame, key: str, columns: list[str],
     """
     if not columns:
         return records.withColumn("filled", F.lit(True))
+    keys = [key] if isinstance(key, str) else list(key)
     data = records.withColumn("__fb_row", F.lit(False))
     if fallback is not None:
         types = {f.name: f.dataType for f in records.schema.fields}
         fb = fallback.select(
-            F.col(key).cast(types[key]).alias(key),
+            *[F.col(k).cast(types[k]).alias(k) for k in keys],
             *[(F.col(c) if c in fallback.columns else F.lit(None)).cast(types[c]).alias(c)
               for c in columns])
         fb = fb.withColumn("_op", F.lit("S")).withColumn("_lsn", F.lit(NULL_POSITION)) \
@@ -68,7 +69,7 @@ def fill_unchanged(records: DataFrame, key: str, columns: list[str],
     values = {tmp: F.when((F.col("_op") != "D") & ~F.array_contains(F.col("toasted"), c),
                           F.struct(F.col(c).alias("v")))
               for c, tmp in carriers}
-    out = carry_forward(data, "_lsn", values, keys=[key], width=width,
+    out = carry_forward(data, "_lsn", values, keys=keys, width=width,
                         include_current=False).where(~F.col("__fb_row"))
     filled = F.lit(True)
     for c, tmp in carriers:

@@ -34,15 +34,19 @@ def relation_messages(messages: DataFrame) -> DataFrame:
                                    "rel_columns")
 
 
-def relation_spans(relations: DataFrame) -> DataFrame:
+def relation_spans(relations: DataFrame, from_start: bool = False) -> DataFrame:
     """Each Relation message with the span of the log it governs.
 
     ``valid_to_seq`` is the seq of the next Relation message for the same id
     (NULL for the last); ``table_schema`` reads an empty namespace as public.
+    With ``from_start`` a relation's first message also governs what came before.
     """
     w = Window.partitionBy("relation_id").orderBy("seq")
+    valid_from = F.col("seq")
+    if from_start:
+        valid_from = F.when(F.lag("seq").over(w).isNull(), F.lit(-1)).otherwise(valid_from)
     return relations.select(
-        "relation_id", "seq", F.col("seq").alias("valid_from_seq"),
+        "relation_id", "seq", valid_from.alias("valid_from_seq"),
         F.lead("seq").over(w).alias("valid_to_seq"),
         public_if_empty(F.col("namespace")).alias("table_schema"),
         F.col("relation_name").alias("table_name"), "replica_identity",

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType, _parse_datatype_string
 
+from tidewater.operators.median import lower_median
 from tidewater.operators.merge import history_as_of, history_current, upsert
 from tidewater.operators.schema import evolve
 from tidewater.session import scratch_path
@@ -206,8 +207,7 @@ def history_current_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def history_as_of_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """The table as of the median stored position."""
     hist = read_table(spark, base_dir, "customer_history")
-    p = hist.where(F.col("_lsn").isNotNull()) \
-        .agg(F.percentile_approx("_lsn", 0.5, 1_000_000)).first()[0]
+    p = lower_median(hist, "_lsn")
     if p is None:
         return history_current(hist, ["id"]).select("id", "email", "balance", "_lsn")
     return history_as_of(hist, ["id"], p).select("id", "email", "balance", "_lsn")

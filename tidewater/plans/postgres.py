@@ -14,6 +14,8 @@ Inputs:
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,7 @@ from tidewater.functions.positions import (
 from tidewater.operators.changes import (
     BoundLog, bound_log, change_images, change_records, rejected_cells,
     typed_values, with_delete_placeholders)
+from tidewater.operators.median import lower_median
 from tidewater.operators.merge import (
     fill_unchanged, merge_changes)
 from tidewater.operators.relations import (
@@ -223,16 +226,10 @@ def cdc_history_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------ positions
 
-def _median(df: DataFrame, col: str) -> int:
-    """Lower median of a column (exact while the column has fewer than a
-    million values, a close quantile beyond)."""
-    return df.agg(F.percentile_approx(col, 0.5, 1_000_000)).first()[0]
-
-
 def committed_changes_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Release whole transactions from a batch cut at the median seq."""
     wal = _wal(spark, base_dir)
-    return committed_changes(wal, _median(wal, "seq"))
+    return committed_changes(wal, lower_median(wal, "seq"))
 
 
 def first_commit_lsn(wal: DataFrame) -> int | None:
@@ -290,8 +287,9 @@ def snapshot_handoff(spark: SparkSession, base_dir: str, start_lsn: int) -> Data
     """Snapshot plus only the changes committed after ``start_lsn``."""
     log, target = customers_log(spark, base_dir, distinct=False)
     snap = _snapshot(spark, base_dir, target)
+    # The snapshot holds all earlier changes, so they must not fill cells either.
+    log = replace(log, changes=log.changes.where(F.col("commit_lsn") > F.lit(start_lsn)))
     changes = filled_changes(log, target, read_table(spark, base_dir, "src_customers"))
-    changes = changes.where(F.col("_commit_lsn") > F.lit(start_lsn))
     return merge_changes(snap, changes, ["id"], target.names + ["_lsn"])
 
 
@@ -299,7 +297,7 @@ def snapshot_handoff_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hand-off at the position of the median Commit message."""
     wal = _wal(spark, base_dir)
     commits = wal.where(message_tag() == "C").select("seq", "lsn")
-    mid = _median(commits, "seq")
+    mid = lower_median(commits, "seq")
     start = commits.where(F.col("seq") == F.lit(mid)).first()["lsn"]
     return snapshot_handoff(spark, base_dir, start)
 
@@ -360,8 +358,9 @@ def route_tables(spark: SparkSession, messages: DataFrame, dest: str,
         if mode == "append":
             write_append(recs.drop("toasted"), path)
             continue
-        recs = fill_unchanged(recs, target.keys[0], toastable(target)) \
-            if len(target.keys) == 1 else recs
+        stored = VersionedTable(spark, path).read()
+        # An unchanged cell keeps what the stored table has.
+        recs = fill_unchanged(recs, target.keys, toastable(target), fallback=stored)
         cols = target.names + ["_lsn"]
         table = VersionedTable(spark, path)
         table.update(lambda old, recs=recs, cols=cols, keys=target.keys: merge_changes(

@@ -16,7 +16,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-_VERSION = re.compile(r"^v=(\d{6})$")
+_VERSION = re.compile(r"^v=(\d{6,})$")
 MARKER = "_COMMITTED"
 
 
@@ -77,15 +77,19 @@ class VersionedTable:
     def _dir(self, version: int) -> str:
         return f"{self.path}/v={version:06d}"
 
-    def read(self) -> DataFrame | None:
-        v = self.current_version()
+    def read(self, version: int | None = None) -> DataFrame | None:
+        """The newest committed version, or the given one."""
+        v = version or self.current_version()
         if v is None:
             return None
         return self.spark.read.parquet(self._dir(v))
 
-    def commit(self, df: DataFrame) -> int:
-        """Write ``df`` as the next version and mark it committed."""
-        nxt = (self.current_version() or 0) + 1
+    def commit(self, df: DataFrame, after: int | None = None) -> int:
+        """Write ``df`` as the next version and mark it committed.
+
+        With ``after`` it becomes the version after that one, in place of what a
+        run that broke off has left there."""
+        nxt = ((self.current_version() or 0) if after is None else after) + 1
         target = self._dir(nxt)
         df.write.mode("overwrite").parquet(target)
         _touch(self.spark, f"{target}/{MARKER}")

@@ -35,7 +35,9 @@ def page_problem() -> Column:
     """'error', 'no_body', 'bad_json' or NULL for a usable page."""
     return (F.when(F.col("error").isNotNull(), F.lit("error"))
             .when(F.col("body").isNull(), F.lit("no_body"))
-            .when(F.try_parse_json(F.col("body")).isNull(), F.lit("bad_json")))
+            # A variant has a size limit and unique keys, which valid JSON need not.
+            .when(F.coalesce(F.try_parse_json("body").cast("string"), F.get_json_object("body", "$")).isNull()
+                  & (F.trim("body") != "null"), F.lit("bad_json")))
 
 
 def quarantine(pages: DataFrame) -> DataFrame:

@@ -46,7 +46,6 @@ class Paging:
     next_field: str = "nextPage"
     token_field: str = "nextPageToken"
     token_param: str = "nextPageToken"
-    max_pages: int = 100_000
 
 
 def _records(body, field):
@@ -57,11 +56,15 @@ def _records(body, field):
 
 def fetch_chain(transport: Callable, path: str, params: dict, paging: Paging,
                 stop: Callable | None = None):
-    """Yield (page, body, error) for one request's page chain."""
+    """Yield (page, body, error) for one request's page chain.
+
+    A chain that cannot be followed to its end, because a body is broken or a
+    link or token comes up again, ends with an error, so that no cursor moves
+    past what is missing."""
     params = dict(params)
     page, start = 1, 0
-    url = path
-    while page <= paging.max_pages:
+    url, followed = path, set()
+    while True:
         q = dict(params)
         if paging.kind == "page":
             q.update(page=page, per_page=paging.page_size)
@@ -75,11 +78,12 @@ def fetch_chain(transport: Callable, path: str, params: dict, paging: Paging,
         if status >= 400:
             yield page, text, f"HTTP {status}"
             return
-        yield page, text, None
         try:
             body = json.loads(text)
-        except (TypeError, ValueError):
+        except (TypeError, ValueError) as exc:
+            yield page, text, f"broken body: {exc}"
             return
+        yield page, text, None
         recs = _records(body, paging.records)
         if stop is not None and stop(body):
             return
@@ -88,7 +92,7 @@ def fetch_chain(transport: Callable, path: str, params: dict, paging: Paging,
         if paging.kind == "offset":
             start += len(recs)
             total = body.get("total") if isinstance(body, dict) else None
-            if not recs or total is None or start >= total:
+            if not recs or (total is not None and start >= total):
                 return
         elif paging.kind == "offset_no_total":
             start += len(recs)
@@ -96,11 +100,19 @@ def fetch_chain(transport: Callable, path: str, params: dict, paging: Paging,
             nxt = body.get(paging.next_field) if isinstance(body, dict) else None
             if not nxt:
                 return
+            if nxt in followed:
+                yield page + 1, None, f"link comes up again: {nxt}"
+                return
+            followed.add(nxt)
             url, params = nxt, {}
         elif paging.kind == "token":
             tok = body.get(paging.token_field) if isinstance(body, dict) else None
             if not tok:
                 return
+            if tok in followed:
+                yield page + 1, None, f"token comes up again: {tok}"
+                return
+            followed.add(tok)
             params[paging.token_param] = tok
         page += 1
 
