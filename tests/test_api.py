@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tidewater.operators.flatten import flatten_records
 from tidewater.operators.incremental import advance_cursors, capped_windows
 from tidewater.plans import github, jira
+from tidewater.sinks.tables import VersionedTable
 from tidewater.sources.api_pages import page_records, quarantine
 
 PAGE_DDL = "resource string, parent_key string, slice int, page int, body string, error string"
@@ -141,3 +142,38 @@ def test_capped_windows_match_recursive_halving(spark):
     want.append(("cold", dt.datetime(2026, 2, 1), 1))
     assert got == sorted(want)
     assert sum(n for repo, _, n in got if repo == "hot") == len(times)
+
+
+def test_values_of_mixed_kinds_stay_apart_as_json(spark):
+    recs = ['{"id": 1, "v": "3"}', '{"id": 2, "v": 3}', '{"id": 3, "v": {"a": 1}}', '{"id": 4, "v": null}',
+            '{"id": 5}', '{"id": 6, "kids": [{"w": "1"}, {"w": 1}]}']
+    flat = flatten_records(spark.createDataFrame([(r,) for r in recs], "record string"), 2)
+    assert {r.id: r.v for r in flat.main().collect()} == {
+        1: '"3"', 2: "3", 3: '{"a":1}', 4: None, 5: None, 6: None}
+    assert [k.w for k in flat.children("id")["kids"].orderBy("idx").collect()] == ['"1"', "1"]
+
+
+NO_CURSORS = "resource string, parent_key string, cursor timestamp"
+
+
+def test_a_field_may_change_its_type_between_runs(spark, tmp_dir):
+    cursors = spark.createDataFrame([], NO_CURSORS)
+
+    def run(repos):
+        github.sync(spark, pages(spark, [("repositories", "o", 0, 1, json.dumps(repos), None)]), cursors, tmp_dir)
+        return {r.id: r for r in VersionedTable(spark, f"{tmp_dir}/repositories/table").read().collect()}
+
+    run([{"id": 1, "size": 3, "owner": None}, {"id": 2, "size": 4, "owner": None}])
+    second = [{"id": 2, "size": "big", "owner": {"login": "x"}}]
+    after = run(second)
+    assert (after[1].size, after[2].size, after[2].owner__login) == ("3", "big", "x")
+    assert run(second) == after
+
+
+def test_issues_cursor_waits_for_broken_pages(spark, tmp_dir):
+    cursors = spark.createDataFrame([("issues", None, dt.datetime(2026, 1, 1))], NO_CURSORS)
+    body = json.dumps({"issues": [{"id": "7", "fields": {"updated": "2026-02-01T00:00:00.000+0000"}}]})
+    good = ("issues", None, 0, 1, body, None)
+    for name, rows, month in (("a", [good], 2), ("b", [good, ("issues", None, 0, 2, '{"iss', None)], 1)):
+        jira.sync(spark, pages(spark, rows), cursors, f"{tmp_dir}/{name}")
+        assert VersionedTable(spark, f"{tmp_dir}/{name}/_cursors").read().first().cursor.month == month

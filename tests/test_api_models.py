@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from conftest import data_dir
-from tidewater.plans import github, jira
+from tidewater.plans import github, jira, requests
 
 EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -173,3 +173,53 @@ def test_advanced_cursors_match_model(spark, scale):
            if r.cursor.tzinfo else r.cursor
            for r in github.advance_cursors_job(spark, base).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_workflow_health_matches_model(spark, scale):
+    base = data_dir(scale)
+    runs, jobs = {}, {}
+    for p in usable_pages(base):
+        for i, r in enumerate(records(p, p["resource"].removeprefix("workflow_"))
+                              if p["resource"] == "workflow_jobs" else records(p, "workflow_runs")):
+            place = (p["slice"], p["page"], i)
+            if p["resource"] == "workflow_runs":
+                keep_latest(runs, r["id"], (ts(r.get("updated_at")), *place), r)
+            elif p["resource"] == "workflow_jobs":
+                keep_latest(jobs, r["id"], place, (p["parent_key"], r))
+    seconds = {}
+    for _, (run, j) in jobs.values():
+        if j.get("started_at") and j.get("completed_at"):
+            took = (ts(j["completed_at"]) - ts(j["started_at"])).total_seconds()
+            seconds[run] = seconds.get(run, 0) + took
+    want = {}
+    for _, r in runs.values():
+        day = ts(r["created_at"]).date() if r.get("created_at") else None
+        row = want.setdefault(((r.get("repository") or {}).get("full_name"), r.get("name"), day), [0, 0, 0])
+        row[0] += 1
+        row[1] += r.get("conclusion") == "failure"
+        row[2] += seconds.get(str(r["id"]), 0)
+    got = {(r.repository, r.workflow, r.day): [r.runs, r.failed, r.job_seconds]
+           for r in github.workflow_health_job(spark, base).collect()}
+    assert got == want
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_every_parent_gets_its_requests(spark, scale):
+    base = data_dir(scale)
+    rows = requests.api_requests_job(spark, base).collect()
+    assert len({r.path for r in rows}) == len(rows)
+    got = {r.path: r for r in rows}
+    names = {r["full_name"] for p in usable_pages(base) if p["resource"] == "repositories" for r in records(p)}
+    for resource, end in (("commits", "commits"), ("workflow_runs", "actions/runs"), ("pull_requests", "pulls")):
+        cursors = saved(base, resource)
+        for name in names:
+            r = got.pop(f"/repos/{name}/{end}")
+            assert (r.resource, r.parent_key) == (resource, name)
+            assert r.bound.replace(tzinfo=None) == bound(cursors, name).replace(tzinfo=None)
+    for r in github.github_workflow_runs_job(spark, base).collect():
+        assert got.pop(f"/repos/{r.repository__full_name}/actions/runs/{r.id}/jobs").parent_key == str(r.id)
+    for r in jira.jira_issues_job(spark, base).collect():
+        assert got.pop(f"/rest/api/3/issue/{r.id}/changelog").parent_key == r.id
+    assert sorted(got) == ["/orgs/quillfeather/repos", "/rest/api/3/field/search", "/rest/api/3/search/jql",
+                           "/rest/api/3/statuses/search", "/rest/api/3/users/search"]

@@ -7,7 +7,7 @@ partial aggregation over all records), then every record is read with one
 * objects within the depth limit open into ``parent__child`` columns;
 * arrays directly inside an opened level leave the row for a child table;
 * anything deeper, and any field whose values disagree in kind, is kept as
-  JSON text;
+  JSON text (so the text ``"3"`` and the number ``3`` stay apart);
 * fractional numbers read as double.
 
 Depth 0 keeps every nested value as JSON; each further level opens one more
@@ -30,7 +30,7 @@ SEP = "__"
 
 def infer_record_schema(records: DataFrame, col: str = "record") -> StructType:
     """Union schema of JSON object records (a column of JSON text)."""
-    ddl = records.select(F.parse_json(F.col(col)).alias("v")) \
+    ddl = records.select(F.try_parse_json(F.col(col)).alias("v")) \
         .agg(F.expr("schema_of_variant_agg(v)")).first()[0]
     if not ddl or not ddl.startswith("OBJECT<"):
         return StructType([])
@@ -41,7 +41,7 @@ def infer_record_schema(records: DataFrame, col: str = "record") -> StructType:
 def _scalar(dt: DataType) -> DataType:
     if isinstance(dt, DecimalType):
         return DoubleType()
-    if isinstance(dt, (VariantType, NullType, StructType, ArrayType)):
+    if isinstance(dt, (NullType, StructType, ArrayType)):
         return StringType()
     return dt
 
@@ -79,6 +79,13 @@ def read_schema(schema: StructType, depth: int,
                        for f in schema.fields])
 
 
+def _plain(value: Column, dt: DataType) -> Column:
+    """A scalar as it is; a value of a field of mixed kinds as JSON text."""
+    if isinstance(dt, VariantType):
+        return F.when(~F.is_variant_null(value), F.to_json(value))
+    return value
+
+
 @dataclass
 class Flattened:
     """A flattened table: its columns and its child tables' arrays."""
@@ -98,7 +105,7 @@ def flatten_columns(parsed: Column, schema: StructType, prefix: str = "") -> Fla
         elif isinstance(f.dataType, ArrayType):
             out.children[name] = c
         else:
-            out.columns.append((name, c))
+            out.columns.append((name, _plain(c, f.dataType)))
     return out
 
 
@@ -128,9 +135,10 @@ class FlatTable:
                           F.posexplode(F.col(col)).alias("idx", "__e"))
             etype = ex.schema["__e"].dataType
             if isinstance(etype, StructType):
-                cols = [F.col("__e")[f.name].alias(f.name) for f in etype.fields]
+                cols = [_plain(F.col("__e")[f.name], f.dataType).alias(f.name)
+                        for f in etype.fields]
             else:
-                cols = [F.col("__e").alias("value")]
+                cols = [_plain(F.col("__e"), etype).alias("value")]
             out[path] = ex.select("parent_id", F.col("idx").cast("int").alias("idx"), *cols)
         return out
 
@@ -170,9 +178,16 @@ def apply_hints(df: DataFrame, hints: dict[str, str]) -> DataFrame:
     return out
 
 
-def conform(df: DataFrame, ddl: str) -> DataFrame:
+def with_declared(df: DataFrame, ddl: str) -> DataFrame:
+    """Add the declared columns that no record of this run carried, as NULL."""
+    return df.select("*", *[F.lit(None).cast(f.dataType).alias(f.name)
+                            for f in _parse_datatype_string(ddl).fields if f.name not in df.columns])
+
+
+def conform(df: DataFrame, ddl: str, others: bool = False) -> DataFrame:
     """Select a declared column list, casting each column; columns the data
-    never carried are NULL of the declared type."""
+    never carried are NULL of the declared type.  With ``others`` the
+    undeclared columns follow as they are."""
     spec = _parse_datatype_string(ddl)
     cols = []
     for f in spec.fields:
@@ -180,4 +195,5 @@ def conform(df: DataFrame, ddl: str) -> DataFrame:
             cols.append(F.col(f.name).try_cast(f.dataType).alias(f.name))
         else:
             cols.append(F.lit(None).cast(f.dataType).alias(f.name))
-    return df.select(*cols)
+    rest = [c for c in df.columns if c not in spec.names] if others else []
+    return df.select(*cols, *[F.col(f"`{c}`") for c in rest])

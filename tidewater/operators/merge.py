@@ -138,6 +138,30 @@ def history_as_of(history: DataFrame, keys: list[str], at_position: int) -> Data
     return history_current(upto, keys)
 
 
+def history_versions(history: DataFrame, key: str, columns: list[str],
+                     width: int = LSN_RANGE) -> DataFrame:
+    """Versions of each key with the positions between which they were valid.
+
+    Of the rows of a key at one position the last by (``_load_id``, ``_row_id``)
+    counts.  ``valid_to`` is exclusive, and NULL for the current version.
+    ``changed_columns`` names those of ``columns`` that differ from the row
+    before; it is empty for a first row and after a delete.  Neighbouring rows
+    are looked up range by range, so a hot key is spread over many tasks."""
+    rows = latest_per_key(history, [key, "_lsn"], [F.col("_load_id"), F.col("_row_id")])
+    state = F.struct(F.col("_deleted_ts").isNotNull().alias("deleted"), *columns)
+    rows = carry_forward(
+        rows.withColumn("__at", position("_lsn")), "__at",
+        {"__before": state, "__next": F.col("_lsn")}, keys=[key], width=width,
+        include_current=False, directions={"__next": True})
+    differs = F.array_compact(F.array(*[
+        F.when(~F.col(c).eqNullSafe(F.col("__before")[c]), F.lit(c)) for c in columns]))
+    first = F.col("__before").isNull() | F.col("__before.deleted")
+    return rows.where(F.col("_deleted_ts").isNull()).select(
+        key, *columns, F.col("_lsn").alias("valid_from"), F.col("__next").alias("valid_to"),
+        F.col("__next").isNull().alias("is_current"),
+        F.when(first, F.array().cast("array<string>")).otherwise(differs).alias("changed_columns"))
+
+
 def upsert(stored: DataFrame, incoming: DataFrame, keys: list[str],
            incoming_order: Column | None = None) -> DataFrame:
     """One row per key: the incoming row when the key is incoming, else the

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.operators.flatten import FlatTable, conform, flatten_records
+from tidewater.operators.flatten import FlatTable, conform, flatten_records, with_declared
 from tidewater.operators.incremental import (
     START_DATE, advance_cursors, capped_windows, lookback_bounds, with_bound)
 from tidewater.session import scratch_path
@@ -45,8 +45,6 @@ class Resource:
     columns: str
     timestamps: tuple[str, ...] = ()
     cursor: str | None = None
-    json_paths: frozenset[str] = frozenset()
-    children: tuple[str, ...] = ()
 
 
 REPOSITORIES = Resource(
@@ -55,34 +53,33 @@ REPOSITORIES = Resource(
     "language string, description string, stargazers_count bigint, owner__login string, "
     "owner__id bigint, license__key string, created_at timestamp, updated_at timestamp, "
     "pushed_at timestamp",
-    timestamps=("created_at", "updated_at", "pushed_at"), children=("topics",))
+    timestamps=("created_at", "updated_at", "pushed_at"))
 COMMITS = Resource(
     "commits", "sha", 2,
     "sha string, commit__author__name string, commit__author__email string, "
     "commit__author__date timestamp, commit__committer__date timestamp, "
     "commit__message string, author__login string, author__id bigint",
     timestamps=("commit__author__date", "commit__committer__date"),
-    cursor="commit__committer__date", children=("parents",))
+    cursor="commit__committer__date")
 WORKFLOW_RUNS = Resource(
     "workflow_runs", "id", 2,
     "id bigint, name string, run_number bigint, event string, status string, "
     "conclusion string, created_at timestamp, updated_at timestamp, head_sha string, "
     "run_attempt bigint, repository__id bigint, repository__full_name string",
-    timestamps=("created_at", "updated_at"), cursor="created_at",
-    children=("pull_requests",))
+    timestamps=("created_at", "updated_at"), cursor="created_at")
 WORKFLOW_JOBS = Resource(
     "workflow_jobs", "id", 2,
     "id bigint, run_id bigint, name string, status string, conclusion string, "
     "started_at timestamp, completed_at timestamp",
-    timestamps=("started_at", "completed_at"), children=("steps", "labels"))
+    timestamps=("started_at", "completed_at"))
 PULL_REQUESTS = Resource(
     "pull_requests", "id", 2,
     "id bigint, number bigint, state string, title string, body string, "
     "user__login string, user__id bigint, created_at timestamp, updated_at timestamp, "
     "closed_at timestamp, merged_at timestamp, head__ref string, head__sha string, "
-    "base__ref string",
+    "base__ref string, base__repo__id bigint, base__repo__full_name string",
     timestamps=("created_at", "updated_at", "closed_at", "merged_at"),
-    cursor="updated_at", json_paths=frozenset({"base.repo"}), children=("labels",))
+    cursor="updated_at")
 
 RESOURCES = (REPOSITORIES, COMMITS, WORKFLOW_RUNS, WORKFLOW_JOBS, PULL_REQUESTS)
 
@@ -98,8 +95,9 @@ def _as_instants(df: DataFrame, names: tuple[str, ...]) -> DataFrame:
 def flat_resource(pages: DataFrame, res: Resource) -> FlatTable:
     """Records of a resource flattened, timestamps read as instants."""
     recs = page_records(pages, [res.name])
-    ft = flatten_records(recs, res.depth, keep=POSITION, json_paths=res.json_paths)
-    return FlatTable(_as_instants(ft.table, res.timestamps), ft.columns, ft.child_paths)
+    ft = flatten_records(recs, res.depth, keep=POSITION)
+    table = with_declared(_as_instants(ft.table, res.timestamps), res.columns)
+    return FlatTable(table, ft.columns, ft.child_paths)
 
 
 @dataclass
@@ -118,8 +116,7 @@ class Loaded:
 
     @property
     def children(self) -> dict[str, DataFrame]:
-        kids = self.flat.children(self.resource.key, self.winners)
-        return {c: kids[c] for c in self.resource.children if c in kids}
+        return self.flat.children(self.resource.key, self.winners)
 
     def selected(self) -> DataFrame:
         return conform(self.table, self.resource.columns)
@@ -157,6 +154,12 @@ def load_commits(pages: DataFrame, cursors: DataFrame, start_date: dt.datetime =
     return out
 
 
+def _all_runs(pages: DataFrame) -> Loaded:
+    """Every landed workflow run, whatever the cursors say."""
+    ft = flat_resource(pages, WORKFLOW_RUNS)
+    return _finish(ft, ft.table, WORKFLOW_RUNS, [F.col("updated_at")])
+
+
 def load_workflow_runs(pages: DataFrame, cursors: DataFrame, start_date: dt.datetime = START_DATE,
                        lookback_days: int = 1) -> Loaded:
     ft, rows = _incremental(pages, cursors, WORKFLOW_RUNS, start_date, lookback_days)
@@ -283,11 +286,14 @@ def capped_window_backfill_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def flatten_records_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Pull request records flattened to depth 2, one row per occurrence."""
+    """Pull request records flattened to depth 2, one row per occurrence.
+
+    The columns that every pull request has come first, then all others."""
     recs = page_records(read_table(spark, base_dir, "api_pages"), ["pull_requests"])
-    ft = flatten_records(recs, 2, json_paths=PULL_REQUESTS.json_paths)
-    return conform(ft.main(), "id bigint, number bigint, user__login string, head__sha string, "
-                              "base__ref string, base__repo string, updated_at string")
+    flat = flatten_records(recs, 2).main()
+    always = ("id bigint, number bigint, user__login string, head__sha string, base__ref string, "
+              "base__repo__id bigint, base__repo__full_name string, updated_at string")
+    return conform(flat, always, others=True)
 
 
 def child_tables_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -305,6 +311,31 @@ def page_records_job(spark: SparkSession, base_dir: str) -> DataFrame:
         "resource", "parent_key", "slice", "page", "pos", "record")
 
 
+def workflow_health(pages: DataFrame) -> DataFrame:
+    """Runs, failed runs and seconds of job time per repository, workflow and UTC day.
+
+    Job time is summed per run first, so a run without jobs still counts once."""
+    runs = _all_runs(pages).selected().select(
+        F.col("id").cast("string").alias("run"), F.col("repository__full_name").alias("repository"),
+        F.col("name").alias("workflow"), "conclusion",
+        F.date_from_unix_date(F.floor(F.unix_seconds("created_at") / 86400).cast("int")).alias("day"))
+    flat = flat_resource(pages, WORKFLOW_JOBS)
+    jobs = flat.main().join(runs.select(F.col("run").alias("parent_key")), "parent_key", "left_semi")
+    jobs = latest_occurrence(conform(jobs, "parent_key string, slice int, page int, pos int, id bigint, "
+                                           "started_at timestamp, completed_at timestamp"), ["id"])
+    took = F.unix_seconds("completed_at") - F.unix_seconds("started_at")
+    times = jobs.groupBy(F.col("parent_key").alias("run")).agg(F.sum(took).alias("seconds"))
+    return runs.join(times, "run", "left").groupBy("repository", "workflow", "day").agg(
+        F.count(F.lit(1)).alias("runs"),
+        F.count_if(F.col("conclusion") == "failure").alias("failed"),
+        F.coalesce(F.sum("seconds"), F.lit(0)).alias("job_seconds"))
+
+
+def workflow_health_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which workflows of which repositories fail, and what they cost, day by day."""
+    return workflow_health(read_table(spark, base_dir, "api_pages"))
+
+
 def api_page_quarantine_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Landed pages that cannot be used, with the reason."""
     from tidewater.sources.api_pages import quarantine

@@ -13,12 +13,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.operators.flatten import conform, flatten_records
+from tidewater.operators.flatten import conform, flatten_records, with_declared
 from tidewater.operators.incremental import START_DATE, bound_text, minute_bound
-from tidewater.session import scratch_path
+from tidewater.session import checkpoint_root, scratch_path
 from tidewater.sinks.tables import VersionedTable, join_path
 from tidewater.sources.api_pages import (
-    latest_occurrence, page_records, record_array, until_first_page, usable_pages)
+    latest_occurrence, page_records, quarantine, record_array, until_first_page, usable_pages)
 from tidewater.sources.tables import read_table
 
 POSITION = ["parent_key", "slice", "page", "pos"]
@@ -50,7 +50,7 @@ def _ts(df: DataFrame, names: list[str]) -> DataFrame:
 def flat_issues(pages: DataFrame) -> DataFrame:
     recs = page_records(pages, ["issues"])
     ft = flatten_records(recs, 1, keep=POSITION)
-    return _ts(ft.main(), ["fields__updated", "fields__created"])
+    return with_declared(_ts(ft.main(), ["fields__updated", "fields__created"]), ISSUES_COLUMNS)
 
 
 def load_issues(pages: DataFrame, cursors: DataFrame,
@@ -72,34 +72,34 @@ def load_changelogs(pages: DataFrame, issue_ids: DataFrame) -> DataFrame:
     recs = recs.join(issue_ids.select(F.col("id").alias("parent_key")).distinct(),
                      "parent_key", "left_semi")
     ft = flatten_records(recs, 0, keep=POSITION)
-    rows = _ts(ft.main(), ["created"]).withColumn("issue_id", F.col("parent_key"))
+    rows = with_declared(_ts(ft.main(), ["created"]).withColumn("issue_id", F.col("parent_key")),
+                         CHANGELOG_COLUMNS)
     return latest_occurrence(rows, ["id"], [])
 
 
-def _replace_records(pages: DataFrame, resource: str, key: str, depth: int = 0,
-                     stop=None) -> DataFrame:
+def _replace_records(pages: DataFrame, resource: str, key: str, columns: str, stop=None) -> DataFrame:
     recs = page_records(pages, [resource], paging=True)
     if stop is not None:
         pg = usable_pages(pages).where(F.col("resource") == resource)
         pg = pg.withColumn("n_records", F.size(record_array(F.col("resource"), F.col("body")))) \
             .withColumn("next_page", F.from_json("body", "struct<nextPage:string>")["nextPage"])
         recs = until_first_page(recs, pg, stop(pg))
-    ft = flatten_records(recs, depth, keep=POSITION)
-    return latest_occurrence(ft.main(), [key], [])
+    ft = flatten_records(recs, 0, keep=POSITION)
+    return latest_occurrence(with_declared(ft.main(), columns), [key], [])
 
 
 def load_issue_fields(pages: DataFrame) -> DataFrame:
-    return _replace_records(pages, "issue_fields", "id")
+    return _replace_records(pages, "issue_fields", "id", FIELDS_COLUMNS)
 
 
 def load_statuses(pages: DataFrame) -> DataFrame:
     """Statuses, following pages until one has no next link."""
-    return _replace_records(pages, "statuses", "id", stop=lambda pg: F.col("next_page").isNull())
+    return _replace_records(pages, "statuses", "id", STATUS_COLUMNS, stop=lambda pg: F.col("next_page").isNull())
 
 
 def load_users(pages: DataFrame) -> DataFrame:
     """Users, paging until the first empty page."""
-    return _replace_records(pages, "users", "accountId",
+    return _replace_records(pages, "users", "accountId", USER_COLUMNS,
                             stop=lambda pg: F.coalesce(F.col("n_records"), F.lit(0)) == 0)
 
 
@@ -167,10 +167,14 @@ def parent_child_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def sync(spark: SparkSession, pages: DataFrame, cursors: DataFrame, dest: str,
          start_date: dt.datetime = START_DATE) -> DataFrame:
     """One run: upsert issues and changelogs, replace fields, statuses and
-    users, then advance the issues cursor.  Returns rows held per table."""
+    users, then advance the issues cursor.  Returns rows held per table.
+
+    The cursor stays where it is if any page of issues could not be used, so
+    that the next run asks for those issues again."""
     from tidewater.sinks.upsert import replace_table, upsert_frames
 
-    issues = load_issues(pages, cursors, start_date)
+    checkpoint_root(spark)
+    issues = load_issues(pages, cursors, start_date).checkpoint()
     changelogs = load_changelogs(pages, issues)
     out = []
     for name, df, key in (("issues", issues, "id"), ("issue_changelogs", changelogs, "id")):
@@ -182,7 +186,8 @@ def sync(spark: SparkSession, pages: DataFrame, cursors: DataFrame, dest: str,
         out.append((name, replace_table(spark, join_path(dest, name), df), "replace"))
     newest = issues.agg(F.max("fields__updated")).first()[0]
     old = issues_cursor(cursors, start_date).first()["cursor"]
-    new = max(x for x in (old, newest) if x is not None)
+    broken = quarantine(pages).where(F.col("resource") == "issues").limit(1).count()
+    new = old if broken or newest is None else max(old, newest)
     VersionedTable(spark, join_path(dest, "_cursors")).commit(
         spark.createDataFrame([("issues", None, new)],
                               "resource string, parent_key string, cursor timestamp"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType, _parse_datatype_string
 
 from tidewater.operators.median import lower_median
-from tidewater.operators.merge import history_as_of, history_current, upsert
+from tidewater.operators.merge import history_as_of, history_current, history_versions, upsert
 from tidewater.operators.schema import evolve
 from tidewater.session import scratch_path
 from tidewater.sinks.tables import VersionedTable, join_path, write_append
@@ -204,6 +204,12 @@ def history_current_job(spark: SparkSession, base_dir: str) -> DataFrame:
         "id", "first_name", "last_name", "email", "balance", "notes", "_lsn", "_load_id")
 
 
+def customer_versions_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every version of every customer, how long it was valid and what it changed."""
+    return history_versions(read_table(spark, base_dir, "customer_history"), "id",
+                            CUSTOMER_COLUMNS[1:])
+
+
 def history_as_of_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """The table as of the median stored position."""
     hist = read_table(spark, base_dir, "customer_history")

@@ -17,8 +17,10 @@ from tidewater.functions.positions import binlog_position
 from tidewater.operators.binlog import (
     BinlogTable, binlog_changes, change_records, column_type_rows,
     distinct_events, resolve_table, schema_versions, typed_image)
-from tidewater.operators.intervals import merge_intervals, parse_gtid_set
+from tidewater.operators.intervals import merge_intervals, parse_gtid_set, unite_intervals
 from tidewater.operators.merge import latest_per_key, merge_changes
+from tidewater.session import scratch_path
+from tidewater.sinks.tables import VersionedTable
 from tidewater.sources.tables import read_table
 
 CUSTOMERS = ("shop", "customers")
@@ -128,17 +130,38 @@ def events_after_gtid_set(events: DataFrame, executed: str) -> DataFrame:
     return ev.join(iv, cond, "left_anti")
 
 
-def extended_gtid_set(events: DataFrame, executed: str) -> DataFrame:
-    """The executed set extended with the GTIDs of ``events`` (one row)."""
-    from tidewater.operators.intervals import format_gtid_set
+def extended_gtid_set(events: DataFrame, saved: DataFrame) -> DataFrame:
+    """The saved transactions and those of ``events``, one row per unbroken run.
 
-    spark = events.sparkSession
-    seen = events.select(*gtid_parts(F.col("gtid")))
-    given = parse_gtid_set(executed)
-    if given:
-        sp = spark.createDataFrame(given, "uuid string, lo long, hi long")
-        seen = seen.unionByName(sp.select("uuid", F.explode(F.sequence("lo", "hi")).alias("txn")))
-    return format_gtid_set(merge_intervals(seen, "uuid", "txn"))
+    ``saved`` and the result have server_uuid, first_no and last_no; ``added``
+    counts the numbers of a run that the saved set lacks."""
+    old = unite_intervals(saved.select(
+        F.lower("server_uuid").alias("uuid"), F.col("first_no").alias("lo"),
+        F.col("last_no").alias("hi")), "uuid").withColumn("known", F.expr("hi - lo + 1"))
+    read = merge_intervals(events.select(*gtid_parts(F.col("gtid"))), "uuid", "txn")
+    both = unite_intervals(old.unionByName(read.withColumn("known", F.lit(0).cast("long"))),
+                           "uuid", ("known",))
+    return both.select(F.col("uuid").alias("server_uuid"), F.col("lo").alias("first_no"),
+                       F.col("hi").alias("last_no"), F.expr("hi - lo + 1 - known").alias("added"))
+
+
+def save_gtid_set(spark: SparkSession, events: DataFrame, path: str, first: str = "") -> DataFrame:
+    """Extend the set stored at ``path`` by ``events`` and return it as stored.
+
+    Call it after the data of the events is written.  ``first`` is the set, as
+    text, that the very first run starts from."""
+    table = VersionedTable(spark, path)
+    saved = table.read()
+    if saved is None:
+        saved = spark.createDataFrame(parse_gtid_set(first),
+                                      "server_uuid string, first_no long, last_no long")
+    return table.read(table.commit(extended_gtid_set(events, saved)))
+
+
+def gtid_resume_set_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The executed set after a run that follows the server's transactions 1-1000."""
+    return save_gtid_set(spark, read_table(spark, base_dir, "binlog_rows"),
+                         scratch_path(spark, "gtid-set"), "b7e3c9a0-4f21-4d8e-9c55-1a2f6e8d3b70:1-1000")
 
 
 def binlog_scan_gtid_job(spark: SparkSession, base_dir: str) -> DataFrame:

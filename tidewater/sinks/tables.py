@@ -84,6 +84,12 @@ class VersionedTable:
             return None
         return self.spark.read.parquet(self._dir(v))
 
+    def read_through(self, version: int) -> DataFrame:
+        """The rows of all versions up to the given one, of a table whose versions
+        hold only what they add.  Older rows read newer columns as NULL."""
+        return self.spark.read.option("mergeSchema", True).parquet(
+            *[self._dir(v) for v in range(1, version + 1)])
+
     def commit(self, df: DataFrame, after: int | None = None) -> int:
         """Write ``df`` as the next version and mark it committed.
 
