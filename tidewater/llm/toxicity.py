@@ -1,6 +1,6 @@
 """Scoring documents for toxicity.
 
-A logistic regression on the words that a text holds, fitted with a
+A logistic regression on how much of a text its words make up, fitted with a
 counterfactual penalty.  In every labelled text that mentions a group, the mention is
 swapped for another group's and the score may not change: what a text says about
 a group counts, not which group it names.  Neutral mentions then stay unflagged even
@@ -9,11 +9,13 @@ where the labelled sample has a group mostly in toxic texts.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,60 +32,59 @@ IDENTITY_TERMS = (
     "disabled deaf blind autistic", "old young elderly",
 )
 
-#: Cells that words are hashed to, and labelled texts that a model is fitted on at most.
-CELL_BITS = 18
+#: Labelled texts that a model is fitted on at most.
 SAMPLE_TEXTS = 10_000
 
+#: A word counts in full if it comes up once in so many words of a text, and in
+#: proportion if it is rarer.
+SPAN_WORDS = 1000
+
 #: Characters that are cut from both ends of a word.
 MARKS = b".,;:!?\"'()[]{}<>*#$%&|_-"
 
 
 class Model(NamedTuple):
-    weights: np.ndarray
+    weights: dict[bytes, float]
     bias: float
 
 
-def _cell(word: bytes) -> int:
-    import xxhash
-
-    return xxhash.xxh3_64_intdigest(word) >> (64 - CELL_BITS)
-
-
-class _Cells(dict):
-    """The cell of each raw word, -1 for one that is only marks."""
+class _Words(dict):
+    """The word in each raw word, empty for one that is only marks."""
 
-    def __missing__(self, raw: bytes) -> int:
+    def __missing__(self, raw: bytes) -> bytes:
         if len(self) > 500_000:
             self.clear()
-        word = raw.strip(MARKS)
-        cell = self[raw] = _cell(word) if word else -1
-        return cell
+        word = self[raw] = raw.strip(MARKS)
+        return word
 
 
-def held_cells(text: bytes, cells: _Cells) -> np.ndarray:
-    """The cells of a text's distinct words, with A-Z in lower case."""
-    found = np.unique(np.fromiter(map(cells.__getitem__, set(text.lower().split())), np.int64))
-    return found[found >= 0].astype(np.int32)
+def word_amounts(text: bytes, words: _Words) -> tuple[dict[bytes, int], float]:
+    """How often a text holds each word, with A-Z in lower case, and what each time
+    counts.  A word's amount is the product of both, 1 at most."""
+    counts = Counter(map(words.__getitem__, text.lower().split()))
+    counts.pop(b"", None)
+    return counts, min(1.0, SPAN_WORDS / max(1, counts.total()))
 
 
-def _swaps() -> dict[int, int]:
-    """For the cell of each identity term, that of the next term of its line."""
-    lines = [[_cell(t.encode()) for t in line.split()] for line in IDENTITY_TERMS]
+def _swaps() -> dict[bytes, bytes]:
+    """For each identity term, the next term of its line."""
+    lines = [line.encode().split() for line in IDENTITY_TERMS]
     return {a: b for line in lines for a, b in zip(line, line[1:] + line[:1])}
 
 
-def _telling(cell: np.ndarray, toxic: np.ndarray, share: float) -> np.ndarray:
-    """Cells that toxic texts hold so much more or less often than others that
-    not one would by chance (a likelihood-ratio test over all cells)."""
-    seen, at, n = np.unique(cell, return_inverse=True, return_counts=True)
-    k = np.bincount(at, toxic)
-    part = lambda x, expected: np.where(x > 0, x * np.log(np.maximum(x, 1) / expected), 0)
-    return seen[2 * (part(k, n * share) + part(n - k, n * (1 - share))) > 2 * np.log(len(seen)) + 4]
+def _telling(word: np.ndarray, amount: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """Words that toxic texts hold so much more or less of than others that
+    not one would by chance (a likelihood-ratio test over all words)."""
+    n, k = np.bincount(word, amount), np.bincount(word, amount * toxic)
+    share = k.sum() / n.sum()
+    part = lambda x, expected: np.where(x > 0, x * np.log(np.where(x > 0, x, 1) / expected), 0)
+    return np.flatnonzero(2 * (part(k, n * share) + part(n - k, n * (1 - share))) > 2 * np.log(len(n)) + 4)
 
 
-def fit(texts: list[np.ndarray], labels: np.ndarray, penalty: float = 1.0, decay: float = 1e-4,
-        rounds: int = 300, rate: float = 0.05) -> Model:
-    """Fit to texts given by their cells and to labels 0 and 1.
+def fit(vocabulary: list[bytes], text_of: np.ndarray, word: np.ndarray, amount: np.ndarray, labels: np.ndarray,
+        penalty: float = 1.0, decay: float = 1e-4, rounds: int = 300, rate: float = 0.05) -> Model:
+    """Fit to the ``amount`` of each ``word`` (its place in ``vocabulary``) in the
+    texts ``text_of``, and to the texts' labels 0 and 1.
 
     Only words that tell the labels apart, and identity terms, get a weight.
     Minimises the log loss, each label's texts weighing the same in total, plus
@@ -92,26 +93,27 @@ def fit(texts: list[np.ndarray], labels: np.ndarray, penalty: float = 1.0, decay
     """
     if not len(labels) or labels.min() == labels.max():
         share = (labels.sum() + 1) / (len(labels) + 2) if len(labels) else 0.25
-        return Model(np.zeros(1 << CELL_BITS), float(np.log(share / (1 - share))))
+        return Model({}, float(np.log(share / (1 - share))))
     swaps = _swaps()
-    text_of = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
-    cell = np.concatenate(texts)
-    used = np.union1d(_telling(cell, labels[text_of] == 1, (labels == 1).mean()), list(swaps))
-    known = np.isin(cell, used)
-    text_of, column = text_of[known], np.searchsorted(used, cell[known])
+    telling = [vocabulary[i] for i in _telling(word, amount, labels[text_of])]
+    used = sorted({*telling, *swaps})
+    place = {w: i for i, w in enumerate(used)}
+    column = np.array([place.get(w, -1) for w in vocabulary])[word]
+    known = column >= 0
+    text_of, column, amount = text_of[known], column[known], amount[known]
     # Each swap takes a term out of a text and puts another in.
-    is_term = np.isin(used[column], list(swaps))
-    out, out_text = column[is_term], text_of[is_term]
-    into = np.searchsorted(used, [swaps[c] for c in used[out].tolist()]).astype(np.int64)
+    into = np.array([place[swaps[w]] if w in swaps else -1 for w in used])[column]
+    is_term = into >= 0
+    out, into, out_text, moved = column[is_term], into[is_term], text_of[is_term], amount[is_term]
     balance = np.where(labels == 1, 0.5 / (labels == 1).sum(), 0.5 / (labels == 0).sum())
-    w, bias, n = np.zeros(len(used)), 0.0, len(texts)
+    w, bias, n = np.zeros(len(used)), 0.0, len(labels)
     m, v = np.zeros(len(used) + 1), np.zeros(len(used) + 1)
     for step in range(1, rounds + 1):
-        odds = np.bincount(text_of, w[column], n) + bias
+        odds = np.bincount(text_of, w[column] * amount, n) + bias
         error = (1 / (1 + np.exp(-np.clip(odds, -30, 30))) - labels) * balance
-        slope = np.bincount(column, error[text_of], len(used))
+        slope = np.bincount(column, error[text_of] * amount, len(used))
         if len(out):
-            change = np.bincount(out_text, w[into] - w[out], n)[out_text] * (2 * penalty / n)
+            change = np.bincount(out_text, (w[into] - w[out]) * moved, n)[out_text] * moved * (2 * penalty / n)
             slope += np.bincount(into, change, len(used)) - np.bincount(out, change, len(used))
         slope = np.append(slope, error.sum())
         m, v = 0.9 * m + 0.1 * slope, 0.999 * v + 0.001 * slope ** 2
@@ -120,36 +122,40 @@ def fit(texts: list[np.ndarray], labels: np.ndarray, penalty: float = 1.0, decay
         w = w - move[:-1]
         w = np.sign(w) * np.maximum(np.abs(w) - shrink, 0)
         bias -= move[-1]
-    weights = np.zeros(1 << CELL_BITS)
-    weights[used] = w
-    return Model(weights, float(bias))
+    return Model({word: x for word, x in zip(used, w.tolist()) if x}, float(bias))
 
 
 def train(labelled: DataFrame, sample_texts: int = SAMPLE_TEXTS, **options: float) -> Model:
     """Fit on ``labelled`` (text, toxic), or on ``sample_texts`` of its rows
     chosen by a hash of the text if it has more.
 
-    Rows without a label are left out.  Only the cells of the sample's words
-    reach the driver.
+    Rows without a label are left out.  Only the distinct words of the sample's
+    texts reach the driver.
     """
     rows = labelled.where("toxic is not null").select("text", F.col("toxic").cast("int"))
     total = rows.count()
     if total > sample_texts:
         rows = rows.where(F.pmod(F.xxhash64("text"), F.lit(total)) < sample_texts)
 
-    def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = _Cells()
+    def amounts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = _Words()
         for batch in slices(batches):
-            held = [held_cells(t, known).tobytes() for t in utf8(batch["text"])]
-            yield pa.RecordBatch.from_arrays([pa.array(held, pa.binary()), batch["toxic"]], ["cells", "toxic"])
-
-    found = rows.mapInArrow(cells, "cells binary, toxic int").toArrow().sort_by([("cells", "ascending")])
-    return fit([np.frombuffer(c, np.int32) for c in found["cells"].to_pylist()],
-               np.array(found["toxic"].to_pylist(), float), **options)
-
-
-def score_texts(model: Model, texts: list[bytes], cells: _Cells) -> np.ndarray:
-    odds = np.array([model.weights[held_cells(t, cells)].sum() for t in texts]) + model.bias
+            held = [word_amounts(t, known) for t in utf8(batch["text"])]
+            words = pa.array([list(counts) for counts, _ in held], pa.list_(pa.binary()))
+            amount = pa.array([[min(1.0, n * each) for n in counts.values()] for counts, each in held], pa.list_(pa.float32()))
+            yield pa.RecordBatch.from_arrays([batch["toxic"], words, amount], ["toxic", "words", "amounts"])
+
+    found = rows.mapInArrow(amounts, "toxic int, words array<binary>, amounts array<float>").toArrow().combine_chunks()
+    words = pc.list_flatten(found["words"]).combine_chunks().dictionary_encode()
+    return fit(words.dictionary.to_pylist(), pc.list_parent_indices(found["words"]).to_numpy(), words.indices.to_numpy(),
+               pc.list_flatten(found["amounts"]).to_numpy().astype(float), found["toxic"].to_numpy().astype(float), **options)
+
+
+def score_texts(model: Model, texts: list[bytes], words: _Words) -> np.ndarray:
+    odds = np.full(len(texts), model.bias)
+    for i, text in enumerate(texts):
+        counts, each = word_amounts(text, words)
+        odds[i] += sum(model.weights[w] * min(1.0, counts[w] * each) for w in sorted(counts.keys() & model.weights.keys()))
     return 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
 
 
@@ -159,9 +165,9 @@ def score_toxicity(docs: DataFrame, model: Model) -> DataFrame:
     A null text scores as an empty one."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cells = _Cells()
+        words = _Words()
         for batch in slices(batches):
-            found = score_texts(model, utf8(batch["text"]), cells)
+            found = score_texts(model, utf8(batch["text"]), words)
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(found, pa.float64())], ["doc_id", "score"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(score, "doc_id long, score double")
@@ -171,9 +177,9 @@ def drop_toxic(docs: DataFrame, model: Model, text: str = "text", threshold: flo
     """``docs`` without the rows whose column ``text`` scores ``threshold`` or more."""
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cells = _Cells()
+        words = _Words()
         for batch in slices(batches):
-            score = score_texts(model, utf8(batch.column(batch.schema.get_field_index(text))), cells)
+            score = score_texts(model, utf8(batch.column(batch.schema.get_field_index(text))), words)
             yield batch.filter(pa.array(score < threshold))
 
     return docs.mapInArrow(keep, docs.schema)
