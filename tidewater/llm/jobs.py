@@ -72,7 +72,7 @@ def nearest_vectors_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def toxicity_model(spark: SparkSession, docs: DataFrame, base_dir: str) -> toxicity.Model:
     """A model of the labels of ``docs``, a fifth of which are held out."""
     labels = read_table(spark, base_dir, "labels").where(~F.expr(HELD_OUT)).select("doc_id", "toxic")
-    return toxicity.train(docs.select("doc_id", "text").join(labels, "doc_id").select("text", "toxic"))
+    return toxicity.train(docs.select("doc_id", "text").join(labels, "doc_id"))
 
 
 def toxicity_job(spark: SparkSession, base_dir: str) -> DataFrame:

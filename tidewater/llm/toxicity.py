@@ -9,6 +9,7 @@ where the labelled sample has a group mostly in toxic texts.
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -42,6 +43,9 @@ SPAN_WORDS = 1000
 #: Characters that are cut from both ends of a word.
 MARKS = b".,;:!?\"'()[]{}<>*#$%&|_-"
 
+#: Found in every text that holds a word.
+WORD_CHARACTER = r"[^\x20\x09-\x0D" + re.escape(MARKS.decode()) + "]"
+
 
 class Model(NamedTuple):
     weights: dict[bytes, float]
@@ -126,16 +130,20 @@ def fit(vocabulary: list[bytes], text_of: np.ndarray, word: np.ndarray, amount:
 
 
 def train(labelled: DataFrame, sample_texts: int = SAMPLE_TEXTS, **options: float) -> Model:
-    """Fit on ``labelled`` (text, toxic), or on ``sample_texts`` of its rows
-    chosen by a hash of the text if it has more.
+    """Fit on ``labelled`` (text, toxic), or on ``sample_texts`` of its rows if it
+    has more.
 
-    Rows without a label are left out.  Only the distinct words of the sample's
-    texts reach the driver.
+    These are chosen by a hash of all other columns, such as a doc_id, so that copies
+    of a text are drawn one by one; without other columns, by a hash of the text.
+    Rows without a label or a word are left out.  Only the distinct words of the
+    sample's texts reach the driver.
     """
-    rows = labelled.where("toxic is not null").select("text", F.col("toxic").cast("int"))
+    key = [c for c in labelled.columns if c not in ("text", "toxic")] or ["text"]
+    rows = labelled.where(F.col("toxic").isNotNull() & F.col("text").rlike(WORD_CHARACTER)).select(
+        F.xxhash64(*key).alias("key"), "text", F.col("toxic").cast("int"))
     total = rows.count()
-    if total > sample_texts:
-        rows = rows.where(F.pmod(F.xxhash64("text"), F.lit(total)) < sample_texts)
+    if total > sample_texts:  # a few more than needed, as their number varies
+        rows = rows.where(F.pmod("key", F.lit(total)) < sample_texts + 5 * sample_texts ** 0.5)
 
     def amounts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = _Words()
@@ -143,9 +151,10 @@ def train(labelled: DataFrame, sample_texts: int = SAMPLE_TEXTS, **options: floa
             held = [word_amounts(t, known) for t in utf8(batch["text"])]
             words = pa.array([list(counts) for counts, _ in held], pa.list_(pa.binary()))
             amount = pa.array([[min(1.0, n * each) for n in counts.values()] for counts, each in held], pa.list_(pa.float32()))
-            yield pa.RecordBatch.from_arrays([batch["toxic"], words, amount], ["toxic", "words", "amounts"])
+            yield pa.RecordBatch.from_arrays([batch["key"], batch["toxic"], words, amount], ["key", "toxic", "words", "amounts"])
 
-    found = rows.mapInArrow(amounts, "toxic int, words array<binary>, amounts array<float>").toArrow().combine_chunks()
+    held = rows.mapInArrow(amounts, "key long, toxic int, words array<binary>, amounts array<float>")
+    found = held.orderBy("key").limit(sample_texts).toArrow().combine_chunks()
     words = pc.list_flatten(found["words"]).combine_chunks().dictionary_encode()
     return fit(words.dictionary.to_pylist(), pc.list_parent_indices(found["words"]).to_numpy(), words.indices.to_numpy(),
                pc.list_flatten(found["amounts"]).to_numpy().astype(float), found["toxic"].to_numpy().astype(float), **options)
