@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm import jobs, mixing, packing, secret_scan, simhash, toxicity
-from tidewater.session import checkpoint_root, scratch_path
+from tidewater.session import scratch_path
 from tidewater.sources.tables import read_table
 
 
@@ -45,10 +45,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The training sequence and the place in it of every piece of every document."""
-    checkpoint_root(spark)
+    """Training sequences of up to 2048 token ids, with the documents they are made of."""
     pieces = packing.token_pieces(docs, jobs.tokenizer_path("byte_bpe_50k.json"), 0, 2048)
-    return packing.pack(pieces.drop("ids").checkpoint(), 2048)
+    path = scratch_path(spark, "pieces")
+    packing.shrink_ids(pieces.drop("ids_crc32")).write.parquet(path)
+    return packing.sequences(packing.pack(spark.read.parquet(path), 2048, ("row", "piece")))
 
 
 STAGES = [

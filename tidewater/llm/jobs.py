@@ -94,4 +94,4 @@ def packing_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """The sequence and place of every piece of every document."""
     checkpoint_root(spark)
     pieces = packing.token_pieces(documents(spark, base_dir), tokenizer_path("byte_bpe_50k.json"), 0, 2048)
-    return packing.pack(pieces.drop("ids").checkpoint(), 2048)
+    return packing.pack(pieces.drop("row", "ids").checkpoint(), 2048)

@@ -173,28 +173,69 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: in
 
     A document is its text's ids and ``end_id``.  One that is longer is cut into
     full pieces, the first of which may be shorter.  Null texts are empty.
-    Returns doc_id, piece, start, length, ids_crc32 and ids (little-endian
-    unsigned 32-bit).
+    Returns row (a number for each row of ``docs``, as a doc_id may come up again),
+    doc_id, piece, start, length, ids_crc32 and ids (little-endian unsigned 32-bit).
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end = TextEncoder(tokenizer_path, plain=False), np.array([end_id], "<u4").tobytes()
         for batch in slices(batches):
             rows = []
-            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(utf8(batch["text"]))):
+            for row, doc_id, ids in zip(batch["row"].to_pylist(), batch["doc_id"].to_pylist(), encoder.encode(utf8(batch["text"]))):
                 ids += end
                 n = len(ids) // 4
                 bounds = [0, *range(n % capacity or capacity, n + 1, capacity)]
                 for piece, (a, b) in enumerate(zip(bounds, bounds[1:])):
                     part = ids[4 * a:4 * b]
-                    rows.append((doc_id, piece, a, b - a, zlib.crc32(part), part))
-            kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary())
-            names = ["doc_id", "piece", "start", "length", "ids_crc32", "ids"]
+                    rows.append((row, doc_id, piece, a, b - a, zlib.crc32(part), part))
+            kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary())
+            names = ["row", "doc_id", "piece", "start", "length", "ids_crc32", "ids"]
             columns = zip(*rows) if rows else [[]] * len(kinds)
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names)
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        cut, "doc_id long, piece int, start long, length long, ids_crc32 long, ids binary")
+    return docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), "text").mapInArrow(
+        cut, "row long, doc_id long, piece int, start long, length long, ids_crc32 long, ids binary")
+
+
+def shrink_ids(pieces: DataFrame) -> DataFrame:
+    """``pieces`` with their ids compressed, for storing and moving them."""
+
+    def shrink(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = pa.Codec("zstd", 1)
+        for batch in batches:
+            # The first bytes of all ids, then the second: the upper ones are mostly zero.
+            planes = (np.frombuffer(ids, np.uint8).reshape(-1, 4).T.tobytes() for ids in batch["ids"].to_pylist())
+            small = pa.array([codec.compress(p, asbytes=True) for p in planes], pa.binary())
+            yield batch.set_column(batch.schema.get_field_index("ids"), "ids", small)
+
+    return pieces.mapInArrow(shrink, pieces.schema)
+
+
+def sequences(packed: DataFrame) -> DataFrame:
+    """The token ids of every sequence.
+
+    ``packed`` is what ``pack`` returns for the pieces of ``shrink_ids``, with a column
+    ``row`` that numbers the texts.  Returns sequence_id, length, ids (little-endian
+    unsigned 32-bit) and pieces: where each piece lies, and which part of which text it is.
+    """
+    names = ["offset", "length", "row", "doc_id", "start"]
+    whole = packed.groupBy("sequence_id").agg(F.array_sort(F.collect_list(F.struct(*names, "ids"))).alias("held"))
+    whole = whole.select("sequence_id", F.transform("held", lambda p: F.struct(*[p[n].alias(n) for n in names])).alias("pieces"),
+                         F.col("held.length").alias("lengths"), F.col("held.ids").alias("ids"))
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = pa.Codec("zstd")
+        for batch in slices(batches):
+            lengths, found = batch["lengths"].to_pylist(), []
+            for sizes, parts in zip(lengths, batch["ids"].to_pylist()):
+                planes = (np.frombuffer(codec.decompress(p, 4 * n), np.uint8).reshape(4, n) for n, p in zip(sizes, parts))
+                found.append(np.concatenate(list(planes), axis=1).T.tobytes())
+            yield pa.RecordBatch.from_arrays(
+                [batch["sequence_id"], pa.array(map(sum, lengths), pa.int64()), pa.array(found, pa.binary()), batch["pieces"]],
+                ["sequence_id", "length", "ids", "pieces"])
+
+    places = ", ".join(f"{n}: long" for n in names)
+    return whole.mapInArrow(join, f"sequence_id long, length long, ids binary, pieces array<struct<{places}>>")
 
 
 def pack(pieces: DataFrame, capacity: int, key: tuple[str, ...] = ("doc_id", "piece", "ids_crc32")) -> DataFrame:
