@@ -112,12 +112,16 @@ def text_sizes(docs: DataFrame) -> DataFrame:
 
 def words_taken(sizes: DataFrame) -> DataFrame:
     """doc_id, size, source_size, target and the words that the mix takes from
-    each document, repeats counted."""
-    taken = mix(sizes).groupBy(F.col("doc_id").alias("of")).agg(F.sum("n_words").alias("taken"))
+    each document, repeats counted: in all, and by output shard (null if none)."""
+    by_shard = mix(sizes).groupBy(F.col("doc_id").alias("of"), "shard").agg(F.sum("n_words").alias("n_words"))
+    taken = by_shard.groupBy("of").agg(
+        F.sum("n_words").alias("taken"),
+        F.map_from_entries(F.array_sort(F.collect_list(F.struct("shard", "n_words")))).alias("taken_by_shard"))
     targets = source_targets(sizes).withColumnRenamed("source", "from")
     found = sizes.join(taken, F.col("doc_id") == F.col("of"), "left")
     return found.join(targets, F.col("source").eqNullSafe(F.col("from"))).select(
-        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
+        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"),
+        "taken_by_shard")
 
 
 def mixed_texts(docs: DataFrame, block_words: int = 1024) -> DataFrame:
@@ -125,15 +129,16 @@ def mixed_texts(docs: DataFrame, block_words: int = 1024) -> DataFrame:
 
     A document comes up once for each turn that takes any of its words, with the
     words taken then, in order; a text taken whole stays as it is.  All other
-    columns are repeated.  Rows without a doc_id or a word are never taken.
+    columns are repeated.  Rows without a doc_id or a word are never taken.  The
+    rows are in the order of the mix, by the first shard and place of their words.
     """
     checkpoint_root(docs.sparkSession)
     parts = mix(text_sizes(docs.where("doc_id is not null")).checkpoint(), block_words)
-    turns = parts.groupBy(F.col("doc_id").alias("__of"), "turn").agg(
+    turns = parts.groupBy(F.col("doc_id").alias("__of"), F.col("turn").alias("__turn")).agg(
         F.array_sort(F.collect_list(F.struct("first_word", "n_words"))).alias("__parts"),
-        F.sum("n_words").alias("__taken"))
+        F.sum("n_words").alias("__taken"), F.min(F.struct("shard", "place")).alias("__at"))
     words = F.regexp_extract_all("text", F.lit(r"([^\x20\x09-\x0D]+)"))
-    found = docs.join(turns.drop("turn"), F.col("doc_id") == F.col("__of"))
+    found = docs.join(turns, F.col("doc_id") == F.col("__of")).orderBy("__at", "__of", "__turn")
     found = found.withColumn("__words", F.when(F.col("__taken") < F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), words))
     text = F.array_join(F.flatten(F.transform("__parts", lambda p: F.slice(
         "__words", (p["first_word"] + 1).cast("int"), p["n_words"].cast("int")))), " ")
