@@ -93,13 +93,15 @@ def fit(vocabulary: list[bytes], text_of: np.ndarray, word: np.ndarray, amount:
     Only words that tell the labels apart, and identity terms, get a weight.
     Minimises the log loss, each label's texts weighing the same in total, plus
     ``penalty`` times the mean squared change of the score under swapped identity
-    terms, plus ``decay`` times the sum of absolute weights.
+    terms, plus ``decay`` times the sum of absolute weights.  Where no word tells the
+    labels apart, every text scores the share of toxic labels.
     """
-    if not len(labels) or labels.min() == labels.max():
+    mixed = len(labels) and labels.min() < labels.max()
+    telling = [vocabulary[i] for i in _telling(word, amount, labels[text_of])] if mixed else []
+    if not telling:
         share = (labels.sum() + 1) / (len(labels) + 2) if len(labels) else 0.25
         return Model({}, float(np.log(share / (1 - share))))
     swaps = _swaps()
-    telling = [vocabulary[i] for i in _telling(word, amount, labels[text_of])]
     used = sorted({*telling, *swaps})
     place = {w: i for i, w in enumerate(used)}
     column = np.array([place.get(w, -1) for w in vocabulary])[word]
