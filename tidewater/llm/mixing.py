@@ -23,6 +23,9 @@ MOST_TIMES = 3
 #: Weights of the sources, in turn.
 WEIGHTS = (1, 2, 3)
 
+#: A word, and a character between words.
+WORD, GAP = r"[^\x20\x09-\x0D]+", r"[\x20\x09-\x0D]"
+
 _ROUNDS = 24
 
 
@@ -71,8 +74,11 @@ def mix(sizes: DataFrame, block_words: int = BLOCK_WORDS, shard_slots: int = SHA
     Returns one row for each part of a document in each slot: the output shard, the
     place in it, the doc_id, the turn of its source's blocks (from 0), the first
     word and the number of words.  The same input gives the same mix.  Documents
-    without a word are never taken; a null source is one like any other.
+    without an id or a word are never taken; a null source is one like any other.  Rows
+    that share a doc_id are one document, with the size of the largest.
     """
+    sizes = sizes.where("doc_id is not null and size > 0").groupBy("doc_id").agg(
+        F.max(F.struct("size", "source")).alias("most")).select("doc_id", "most.source", "most.size")
     n_blocks = F.ceil(F.col("source_size") / block_words)
     plan = source_targets(sizes, most_times).where("source_size > 0").withColumn("n_blocks", n_blocks).withColumn(
         "slots", F.least(most_times * F.col("n_blocks"), F.greatest(F.lit(1), F.round(
@@ -82,7 +88,7 @@ def mix(sizes: DataFrame, block_words: int = BLOCK_WORDS, shard_slots: int = SHA
         "all_slots", F.sum("slots").over(Window.partitionBy()))
     # A source's slots are made in runs, so that a large source is not one task's.
     runs = plan.withColumn("run", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("slots") - 1) / shard_slots))))
-    runs = runs.repartition("source", "run")
+    runs = runs.repartition(int(sizes.sparkSession.conf.get("spark.sql.shuffle.partitions")), "source", "run")
     begin = F.col("run") * shard_slots
     slots = runs.withColumn("slot", F.explode(F.sequence(begin, F.least(begin + shard_slots, F.col("slots")) - 1)))
     place = permuted(F.col("first") + F.col("slot"), F.col("all_slots"), F.lit("place"))
@@ -90,8 +96,7 @@ def mix(sizes: DataFrame, block_words: int = BLOCK_WORDS, shard_slots: int = SHA
         "source", F.floor(F.col("slot") / F.col("n_blocks")).cast("int").alias("turn"), place.alias("place"),
         permuted(F.col("slot") % F.col("n_blocks"), F.col("n_blocks"), F.lit("block"), F.col("source")).alias("block"))
 
-    words = running_total(sizes.where("size > 0").select("doc_id", "source", "size"), ["source"], ["doc_id", "size"],
-                          "size", "before")
+    words = running_total(sizes, ["source"], ["doc_id", "size"], "size", "before")
     last = F.floor((F.col("before") + F.col("size") - 1) / block_words)
     parts = words.withColumn("block", F.explode(F.sequence(F.floor(F.col("before") / block_words), last)))
     start = F.greatest(F.lit(0), F.col("block") * block_words - F.col("before"))
@@ -99,20 +104,21 @@ def mix(sizes: DataFrame, block_words: int = BLOCK_WORDS, shard_slots: int = SHA
     parts = parts.select(F.col("source").alias("of"), F.col("block").alias("at"), "doc_id", start.alias("first_word"),
                          (end - start).alias("n_words"))
     same = F.col("source").eqNullSafe(F.col("of")) & (F.col("block") == F.col("at"))
-    return slots.join(parts, same).select(
+    return slots.join(parts.hint("merge"), same).select(
         F.floor(F.col("place") / shard_slots).alias("shard"), (F.col("place") % shard_slots).alias("place"),
         "doc_id", "turn", "first_word", "n_words")
 
 
 def text_sizes(docs: DataFrame) -> DataFrame:
     """doc_id, source and size (number of words) of ``docs``; a null text has none."""
-    size = F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+"))
+    size = F.regexp_count("text", F.lit(WORD))
     return docs.select("doc_id", "source", F.coalesce(size, F.lit(0)).cast("long").alias("size"))
 
 
 def words_taken(sizes: DataFrame) -> DataFrame:
     """doc_id, size, source_size, target and the words that the mix takes from
-    each document, repeats counted: in all, and by output shard (null if none)."""
+    each document, repeats counted: in all, and by output shard (null if none).
+    Rows that share a doc_id all show what the mix takes from it."""
     by_shard = mix(sizes).groupBy(F.col("doc_id").alias("of"), "shard").agg(F.sum("n_words").alias("n_words"))
     taken = by_shard.groupBy("of").agg(
         F.sum("n_words").alias("taken"),
@@ -128,18 +134,21 @@ def mixed_texts(docs: DataFrame, block_words: int = 1024) -> DataFrame:
     """``docs`` (with doc_id, text and source) as the mix takes them.
 
     A document comes up once for each turn that takes any of its words, with the
-    words taken then, in order; a text taken whole stays as it is.  All other
-    columns are repeated.  Rows without a doc_id or a word are never taken.  The
-    rows are in the order of the mix, by the first shard and place of their words.
+    passages taken then, in order.  They are cut from the text as it stands, each with
+    the white space behind it.  All other columns are repeated.  Rows without a doc_id or
+    a word are never taken; rows that share a doc_id are each taken as often as the
+    other.  The rows are in the order of the mix, by the first shard and place of their
+    words.
     """
     checkpoint_root(docs.sparkSession)
     parts = mix(text_sizes(docs.where("doc_id is not null")).checkpoint(), block_words)
     turns = parts.groupBy(F.col("doc_id").alias("__of"), F.col("turn").alias("__turn")).agg(
         F.array_sort(F.collect_list(F.struct("first_word", "n_words"))).alias("__parts"),
         F.sum("n_words").alias("__taken"), F.min(F.struct("shard", "place")).alias("__at"))
-    words = F.regexp_extract_all("text", F.lit(r"([^\x20\x09-\x0D]+)"))
     found = docs.join(turns, F.col("doc_id") == F.col("__of")).orderBy("__at", "__of", "__turn")
-    found = found.withColumn("__words", F.when(F.col("__taken") < F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), words))
+    # Every word with the white space behind it, and the first with that before it: together, the text.
+    words = F.regexp_extract_all("text", F.lit(f"((?:^{GAP}*)?{WORD}{GAP}*)"))
+    found = found.withColumn("__words", F.when(F.col("__taken") < F.regexp_count("text", F.lit(WORD)), words))
     text = F.array_join(F.flatten(F.transform("__parts", lambda p: F.slice(
-        "__words", (p["first_word"] + 1).cast("int"), p["n_words"].cast("int")))), " ")
+        "__words", (p["first_word"] + 1).cast("int"), p["n_words"].cast("int")))), "")
     return found.withColumn("text", F.coalesce(text, "text")).select(docs.columns)
