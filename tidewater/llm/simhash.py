@@ -29,6 +29,9 @@ BITS = 64
 #: Variants that one task holds at a time.
 BUCKET_VARIANTS = 1 << 22
 
+#: Buckets are numbered with so many bits at most.  With 14, a fingerprint goes to 106 of them.
+MOST_BUCKET_BITS = 14
+
 
 def fingerprint(text: bytes, shingle: int = 4) -> int:
     """SimHash of a UTF-8 text's word shingles: a bit is set if more than half
@@ -65,12 +68,14 @@ def fingerprints(docs: DataFrame, shingle: int = 4) -> DataFrame:
 
 
 def _parity(values: np.ndarray, bits: int) -> np.ndarray:
-    """A bucket of 2**``bits`` for each value.  It is linear: the bucket of a
-    variant is that of the fingerprint XOR that of the changed bits."""
-    rng = np.random.default_rng(BITS)
+    """A bucket of 2**``bits`` for each value: the parities of ``bits`` groups of its bits.
+
+    The bucket of a variant is that of the fingerprint XOR that of the changed bits, so
+    the variants with up to two changed bits lie in 1 + bits + bits * (bits - 1) / 2
+    buckets."""
     out = np.zeros(len(values), np.int64)
     for row in range(bits):
-        mask = rng.integers(0, 1 << 63, dtype=np.uint64) * np.uint64(2) + np.uint64(row & 1)
+        mask = np.uint64(sum(1 << i for i in range(row, BITS, bits)))
         out |= (np.bitwise_count(values & mask).astype(np.int64) & 1) << row
     return out
 
@@ -81,18 +86,50 @@ def _changes(radius: int) -> np.ndarray:
     return np.array([sum(1 << i for i in c) for c in sets], np.uint64)
 
 
+def _links(values: np.ndarray, first: np.ndarray, n: np.ndarray, changes: np.ndarray, turn: int,
+           turns: int) -> np.ndarray:
+    """Link the owners of equal variants to the smallest: two places in ``values`` a link,
+    in the upper and lower 32 bits.
+
+    Value i has the variants of ``changes`` from ``first[i]``, ``n[i]`` in all.  Only one
+    in ``turns`` variants, chosen by its own value, is kept in each turn.
+    """
+    held, owners = [], []
+    for at in range(0, len(values), 1 << 16):
+        part = slice(at, at + (1 << 16))
+        size = n[part]
+        owner = np.repeat(np.arange(at, at + len(size), dtype=np.int32), size)
+        variants = changes[np.arange(size.sum()) - np.repeat(np.cumsum(size) - size - first[part], size)] ^ values[owner]
+        if turns > 1:
+            kept = (variants * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)) % np.uint64(turns) == turn
+            variants, owner = variants[kept], owner[kept]
+        held.append(variants)
+        owners.append(owner)
+    variants, owner = np.concatenate(held), np.concatenate(owners)
+    order = np.argsort(variants)
+    variants, owner = variants[order], owner[order]
+    if not len(variants):
+        return np.zeros(0, np.int64)
+    heads = np.flatnonzero(np.concatenate([[True], variants[1:] != variants[:-1]]))
+    least = np.repeat(np.minimum.reduceat(owner, heads), np.diff(heads, append=len(variants)))
+    linked = least != owner
+    return np.unique((least[linked].astype(np.int64) << 32) | owner[linked])
+
+
 def close_fingerprints(prints: DataFrame, distance: int = 4, bucket_variants: int = BUCKET_VARIANTS) -> DataFrame:
     """Links (a, b) that join all fingerprints within an even ``distance``.
 
     ``prints`` has distinct values in ``fingerprint``.  Fingerprints that share
     a variant are all linked to the smallest of them, not to each other, which
     leaves the same components.  The number of buckets follows the number of
-    fingerprints, so that a task's memory does not.
+    fingerprints up to a bound, which also bounds the buckets that each one is sent to.
+    A bucket with too many variants is worked off in passes, so that the variants held
+    at a time stay the same.
     """
     if distance % 2:
         raise ValueError("distance must be even")
     changes = _changes(distance // 2)
-    bits = max(4, (prints.count() * len(changes) // bucket_variants).bit_length())
+    bits = min(MOST_BUCKET_BITS, max(4, (prints.count() * len(changes) // bucket_variants).bit_length()))
     of_change = _parity(changes, bits)
     order = np.argsort(of_change, kind="stable")
     changes, of_change = changes[order], of_change[order]
@@ -113,15 +150,8 @@ def close_fingerprints(prints: DataFrame, distance: int = 4, bucket_variants: in
         needed = _parity(values, bits) ^ key[0].as_py()
         first = np.searchsorted(of_change, needed)
         n = np.searchsorted(of_change, needed, "right") - first
-        owner = np.repeat(np.arange(len(values), dtype=np.int32), n)
-        variants = changes[np.arange(n.sum()) - np.repeat(np.cumsum(n) - n - first, n)] ^ values[owner]
-        order = np.argsort(variants)
-        variants, owner = variants[order], owner[order]
-        heads = np.flatnonzero(np.concatenate([[True], variants[1:] != variants[:-1]]))
-        sizes = np.diff(heads, append=len(variants))
-        least = np.repeat(np.minimum.reduceat(owner, heads), sizes)
-        linked = least != owner
-        links = np.unique((least[linked].astype(np.int64) << 32) | owner[linked])
+        passes = max(1, -(-int(n.sum()) // (2 * bucket_variants)))
+        links = np.unique(np.concatenate([_links(values, first, n, changes, i, passes) for i in range(passes)]))
         return pa.table({"a": values[links >> 32].view(np.int64), "b": values[links & 0xFFFFFFFF].view(np.int64)})
 
     dealt = prints.select("fingerprint").where("fingerprint is not null").mapInArrow(
