@@ -17,8 +17,9 @@ SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: most one white-space character before it, or the rest of a longer gap.
 WITH_SPACE = re.compile(f"[{SPACE}]?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]")
 
-#: Distinct pieces that a Python worker keeps.
-KEPT_PIECES = 1_000_000
+#: Distinct pieces that a Python worker keeps, and the bytes of a piece worth keeping.
+KEPT_PIECES = 400_000
+KEPT_BYTES = 64
 
 
 def _kept(path: str) -> tuple:
@@ -112,4 +113,7 @@ class TextEncoder:
             self._learn(new)
             found = [[known[p] if i is None else i for p, i in zip(each, ids)] if None in ids else ids
                      for each, ids in zip(pieces, found)]
+            for piece in new:
+                if len(piece) > KEPT_BYTES:
+                    del known[piece]
         return [b"".join(ids) if ids or not t else self._whole(t) for t, ids in zip(texts, found)]

@@ -168,17 +168,24 @@ def _substitute(out: _Plan, members: dict[int, int], runs: list[tuple[int, int,
     return done
 
 
-def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int) -> DataFrame:
+def _shrunk(ids: bytes, codec: pa.Codec) -> bytes:
+    """Ids compressed: the first bytes of all, then the second.  The upper ones are mostly zero."""
+    return codec.compress(np.frombuffer(ids, np.uint8).reshape(-1, 4).T.tobytes(), asbytes=True)
+
+
+def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int, shrink: bool = False) -> DataFrame:
     """Token ids of ``docs`` (doc_id, text) in pieces of at most ``capacity``.
 
     A document is its text's ids and ``end_id``.  One that is longer is cut into
     full pieces, the first of which may be shorter.  Null texts are empty.
     Returns row (a number for each row of ``docs``, as a doc_id may come up again),
-    doc_id, piece, start, length, ids_crc32 and ids (little-endian unsigned 32-bit).
+    doc_id, piece, start, length, ids_crc32 and ids (little-endian unsigned 32-bit;
+    compressed for ``sequences`` if ``shrink`` says so).
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end = TextEncoder(tokenizer_path, plain=False), np.array([end_id], "<u4").tobytes()
+        codec = pa.Codec("zstd", 1)
         for batch in slices(batches):
             rows = []
             for row, doc_id, ids in zip(batch["row"].to_pylist(), batch["doc_id"].to_pylist(), encoder.encode(utf8(batch["text"]))):
@@ -187,7 +194,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: in
                 bounds = [0, *range(n % capacity or capacity, n + 1, capacity)]
                 for piece, (a, b) in enumerate(zip(bounds, bounds[1:])):
                     part = ids[4 * a:4 * b]
-                    rows.append((row, doc_id, piece, a, b - a, zlib.crc32(part), part))
+                    rows.append((row, doc_id, piece, a, b - a, zlib.crc32(part), _shrunk(part, codec) if shrink else part))
             kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary())
             names = ["row", "doc_id", "piece", "start", "length", "ids_crc32", "ids"]
             columns = zip(*rows) if rows else [[]] * len(kinds)
@@ -197,25 +204,10 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: in
         cut, "row long, doc_id long, piece int, start long, length long, ids_crc32 long, ids binary")
 
 
-def shrink_ids(pieces: DataFrame) -> DataFrame:
-    """``pieces`` with their ids compressed, for storing and moving them."""
-
-    def shrink(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = pa.Codec("zstd", 1)
-        for batch in batches:
-            # The first bytes of all ids, then the second: the upper ones are mostly zero.
-            planes = (np.frombuffer(ids, np.uint8).reshape(-1, 4).T.tobytes() for ids in batch["ids"].to_pylist())
-            small = pa.array([codec.compress(p, asbytes=True) for p in planes], pa.binary())
-            yield batch.set_column(batch.schema.get_field_index("ids"), "ids", small)
-
-    return pieces.mapInArrow(shrink, pieces.schema)
-
-
 def sequences(packed: DataFrame) -> DataFrame:
     """The token ids of every sequence.
 
-    ``packed`` is what ``pack`` returns for the pieces of ``shrink_ids``, with a column
-    ``row`` that numbers the texts.  Returns sequence_id, length, ids (little-endian
+    ``packed`` is what ``pack`` returns for the shrunk pieces of ``token_pieces``.  Returns sequence_id, length, ids (little-endian
     unsigned 32-bit) and pieces: where each piece lies, and which part of which text it is.
     """
     names = ["offset", "length", "row", "doc_id", "start"]

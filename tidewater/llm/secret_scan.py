@@ -106,10 +106,11 @@ def find_secrets(text: str, classes: tuple[CharacterClass, ...] = CLASSES,
                 if not any(a.fullmatch(m[0]) for a in allowed):
                     entropy.update((m.start() + a, m.start() + b) for a, b in random_parts(m[0], window, bits))
     # Only the widest of nested spans, and none within a known form.
-    reached = 0
-    known = [(s.start, s.end) for s in spans]
+    known, reached, covered = sorted(spans, reverse=True), 0, 0
     for a, b in sorted(entropy, key=lambda s: (s[0], -s[1])):
-        if b > reached and not any(x <= a and b <= y for x, y in known):
+        while known and known[-1].start <= a:
+            covered = max(covered, known.pop().end)
+        if b > reached and b > covered:
             spans.append(Span(a, b, "entropy"))
         reached = max(reached, b)
     return sorted(spans, key=lambda s: (s.start, KINDS.index(s.kind)))
