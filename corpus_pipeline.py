@@ -46,9 +46,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Training sequences of up to 2048 token ids, with the documents they are made of."""
-    pieces = packing.token_pieces(docs, jobs.tokenizer_path("byte_bpe_50k.json"), 0, 2048)
+    pieces = packing.token_pieces(docs, jobs.tokenizer_path("byte_bpe_50k.json"), 0, 2048, shrink=True)
     path = scratch_path(spark, "pieces")
-    packing.shrink_ids(pieces.drop("ids_crc32")).write.parquet(path)
+    pieces.drop("ids_crc32").write.parquet(path)
     return packing.sequences(packing.pack(spark.read.parquet(path), 2048, ("row", "piece")))
 
 
