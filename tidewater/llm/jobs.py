@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import licenses, mixing, neighbors, packing, quality, repeats, secret_scan, simhash, token_files, toxicity
+from tidewater.llm import licenses, mixing, neighbors, packing, quality, repeats, secret_scan, sharding, simhash, token_files, toxicity
 from tidewater.session import checkpoint_root, scratch_path
 from tidewater.sources.tables import read_table
 
@@ -95,3 +95,13 @@ def packing_job(spark: SparkSession, base_dir: str) -> DataFrame:
     checkpoint_root(spark)
     pieces = packing.token_pieces(documents(spark, base_dir), tokenizer_path("byte_bpe_50k.json"), 0, 2048)
     return packing.pack(pieces.drop("row", "ids").checkpoint(), 2048)
+
+
+def sharding_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Deal all documents from the files they lie in to 40 shards of equal size, and list
+    what the shards hold."""
+    docs, shards, path = read_table(spark, base_dir, "documents"), 40, scratch_path(spark, "shards")
+    sharding.reshard(docs, sharding.file_number(F.input_file_name(), shards), shards, path)
+    return spark.read.parquet(path).select(
+        "row.doc_id", "size", F.crc32(F.coalesce("row.text", F.lit(""))).alias("text_crc32"), F.lit("bytes").alias("law"),
+        "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "old_shard")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Parts that the rows of a key are dealt to.
@@ -10,17 +10,19 @@ PARTS = 256
 
 
 def running_total(df: DataFrame, keys: list[str], order: list[str], value: str, name: str,
-                  parts: int = PARTS) -> DataFrame:
+                  part: Column | None = None) -> DataFrame:
     """Add ``name``: the sum of ``value`` over the rows of the same key before
     this one.
 
-    The rows of a key are ordered by a hash of ``order`` and then by ``order``.
-    Each key is split into ``parts`` by that hash; the sums of the parts are
-    carried over, so that no task sees all rows of a hot key.  Null keys form a
+    The rows of a key are ordered by a hash of ``order`` and then by ``order``, or by
+    ``order`` alone if ``part`` numbers stretches of that order.  Each key is split into
+    ``PARTS`` by that hash, or into those stretches; the sums of the parts are carried
+    over, so that no task sees all rows of a hot key.  Null keys form a
     key of their own.  Rows equal in ``order`` take any order among themselves.
     """
+    number = F.pmod(F.xxhash64(*order), F.lit(PARTS)) if part is None else part
     part, before = "__part", "__before"
-    dealt = df.withColumn(part, F.pmod(F.xxhash64(*order), F.lit(parts)))
+    dealt = df.withColumn(part, number)
     carried = Window.partitionBy(*keys).orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
     sums = (dealt.groupBy(*keys, part).agg(F.sum(value).alias(before))
             .withColumn(before, F.coalesce(F.sum(before).over(carried), F.lit(0))))
