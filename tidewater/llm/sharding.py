@@ -82,7 +82,7 @@ def equal_capacities(sizes: dict[int, int], shards: int, slack: float) -> np.nda
     total = sum(sizes.values())
     near = {i: n for i, n in sizes.items() if i < shards and abs(n * shards - total) <= slack * total}
     others = [i for i in range(shards) if i not in near]
-    if not others:
+    if not others and sum(near.values()) < total:  # rows of shards that are given up
         near, others = {}, list(range(shards))
     rest, found = total - sum(near.values()), np.zeros(shards, np.int64)
     found[list(near)] = list(near.values())
