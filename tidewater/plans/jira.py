@@ -167,7 +167,8 @@ def parent_child_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def sync(spark: SparkSession, pages: DataFrame, cursors: DataFrame, dest: str,
          start_date: dt.datetime = START_DATE) -> DataFrame:
     """One run: upsert issues and changelogs, replace fields, statuses and
-    users, then advance the issues cursor.  Returns rows held per table.
+    users, then advance the issues cursor.  Returns per table the rows held
+    and the rows that this run loaded.
 
     The cursor stays where it is if any page of issues could not be used, so
     that the next run asks for those issues again."""
@@ -175,15 +176,16 @@ def sync(spark: SparkSession, pages: DataFrame, cursors: DataFrame, dest: str,
 
     checkpoint_root(spark)
     issues = load_issues(pages, cursors, start_date).checkpoint()
-    changelogs = load_changelogs(pages, issues)
+    changelogs = load_changelogs(pages, issues).checkpoint()
     out = []
     for name, df, key in (("issues", issues, "id"), ("issue_changelogs", changelogs, "id")):
         t = VersionedTable(spark, join_path(dest, name, "table"))
         t.update(lambda old, df=df, key=key: upsert_frames(old, df, [key]))
-        out.append((name, t.read().count(), "merge"))
+        out.append((name, t.read().count(), "merge", df.count()))
     for name, df in (("issue_fields", load_issue_fields(pages)),
                      ("statuses", load_statuses(pages)), ("users", load_users(pages))):
-        out.append((name, replace_table(spark, join_path(dest, name), df), "replace"))
+        held = replace_table(spark, join_path(dest, name), df)
+        out.append((name, held, "replace", held))
     newest = issues.agg(F.max("fields__updated")).first()[0]
     old = issues_cursor(cursors, start_date).first()["cursor"]
     broken = quarantine(pages).where(F.col("resource") == "issues").limit(1).count()
@@ -191,9 +193,9 @@ def sync(spark: SparkSession, pages: DataFrame, cursors: DataFrame, dest: str,
     VersionedTable(spark, join_path(dest, "_cursors")).commit(
         spark.createDataFrame([("issues", None, new)],
                               "resource string, parent_key string, cursor timestamp"))
-    return spark.createDataFrame(out, "table_name string, rows bigint, mode string")
+    return spark.createDataFrame(out, "table_name string, rows bigint, mode string, loaded bigint")
 
 
 def jira_sync_job(spark: SparkSession, base_dir: str) -> DataFrame:
     pages, cursors = _inputs(spark, base_dir)
-    return sync(spark, pages, cursors, scratch_path(spark, "jira"))
+    return sync(spark, pages, cursors, scratch_path(spark, "jira")).drop("loaded")

@@ -16,12 +16,14 @@ be landed (written) before anything reads them.
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 from collections.abc import Callable
 from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 PAGES_SCHEMA = ("resource string, parent_key string, slice int, page int, "
                 "body string, error string")
@@ -39,6 +41,8 @@ class Paging:
     on an empty page), ``link`` (follow ``next_field`` until absent) or
     ``token`` (pass ``token_field`` back as ``token_param`` until absent).
     ``records`` names the field holding the records (None: the root array).
+    ``newest_first`` names the time that records are sorted by, the latest first: paging
+    then ends at the first page whose records are all older than the request's bound.
     """
     kind: str = "page"
     page_size: int = 100
@@ -46,6 +50,7 @@ class Paging:
     next_field: str = "nextPage"
     token_field: str = "nextPageToken"
     token_param: str = "nextPageToken"
+    newest_first: str | None = None
 
 
 def _records(body, field):
@@ -54,6 +59,22 @@ def _records(body, field):
     return (body.get(field) or []) if isinstance(body, dict) else []
 
 
+def _instant(text: str | None) -> dt.datetime | None:
+    try:
+        found = dt.datetime.fromisoformat(text or "")
+    except ValueError:
+        return None
+    return found if found.tzinfo else found.replace(tzinfo=dt.timezone.utc)
+
+
+def older_than(bound: dt.datetime, paging: Paging) -> Callable:
+    """Whether no record of a page is from ``bound`` or later."""
+    def stop(body) -> bool:
+        times = [_instant(r.get(paging.newest_first)) for r in _records(body, paging.records)]
+        return bool(times) and all(t is not None and t < bound for t in times)
+    return stop
+
+
 def fetch_chain(transport: Callable, path: str, params: dict, paging: Paging,
                 stop: Callable | None = None):
     """Yield (page, body, error) for one request's page chain.
@@ -117,28 +138,29 @@ def fetch_chain(transport: Callable, path: str, params: dict, paging: Paging,
         page += 1
 
 
-def fetch_pages(requests: DataFrame, transport: Callable, paging: Paging,
+def fetch_pages(requests: DataFrame, transport: Callable, paging: Paging | dict[str, Paging],
                 stop: Callable | None = None, partitions: int | None = None) -> DataFrame:
     """Fetch every request's pages into the landed pages table.
 
-    ``requests`` has resource, parent_key, slice, path and params (a JSON
-    object as text).  Returns rows shaped like the pages table.
+    ``requests`` has resource, parent_key, slice, path, params (a JSON object as text)
+    and may have bound, a time.  ``paging`` may differ by resource.  Returns rows shaped
+    like the pages table, those of a request as soon as it is done.
     """
     parts = partitions or requests.sparkSession.sparkContext.defaultParallelism
 
     def run(batches):
         for batch in batches:
-            cols = {n: [] for n in _ARROW.names}
-            rows = zip(*(batch.column(c).to_pylist()
-                         for c in ("resource", "parent_key", "slice", "path", "params")))
-            for resource, parent, slice_, path, params in rows:
-                for page, body, error in fetch_chain(transport, path,
-                                                     json.loads(params or "{}"), paging, stop):
-                    for n, v in zip(_ARROW.names, (resource, parent, slice_, page, body, error)):
-                        cols[n].append(v)
-            yield pa.RecordBatch.from_arrays([pa.array(cols[f.name], f.type) for f in _ARROW],
-                                             schema=_ARROW)
-
-    req = requests.select("resource", "parent_key", requests["slice"].cast("int").alias("slice"),
-                          "path", "params").repartition(parts)
+            for resource, parent, slice_, path, params, bound in zip(*(c.to_pylist() for c in batch.columns)):
+                how = paging[resource] if isinstance(paging, dict) else paging
+                ends = stop
+                if ends is None and how.newest_first and bound is not None:
+                    ends = older_than(dt.datetime.fromtimestamp(bound / 1e6, dt.timezone.utc), how)
+                pages = [(resource, parent, slice_, page, body, error) for page, body, error in
+                         fetch_chain(transport, path, json.loads(params or "{}"), how, ends)]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(column, f.type) for column, f in zip(zip(*pages), _ARROW)], schema=_ARROW)
+
+    bound = F.unix_micros("bound") if "bound" in requests.columns else F.lit(None).cast("long")
+    req = requests.select("resource", "parent_key", F.col("slice").cast("int"), "path", "params",
+                          bound.alias("bound")).repartition(parts)
     return req.mapInArrow(run, PAGES_SCHEMA)
