@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.pgtypes import placeholder, text_to_type
 from tidewater.operators.relations import (
-    TargetTable, bind_schema, relation_messages, relation_spans, resolve_target)
+    TargetTable, bind_schema, in_memory, relation_messages, relation_spans, resolve_target)
 from tidewater.operators.transactions import SEQ_RANGE, decoded_changes, distinct_by_lsn, message_headers
 
 @dataclass
@@ -48,7 +48,7 @@ def bound_log(messages: DataFrame, committed_only: bool = True,
     Relation message fails the job, whatever its table; with ``late_relations``
     it is bound to the relation's first one.
     """
-    spans = relation_spans(relation_messages(messages), late_relations)
+    spans = in_memory(relation_spans(relation_messages(messages), late_relations))
     ids = None
     if table is not None:
         _check_relations(messages, spans)

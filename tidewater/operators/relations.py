@@ -3,9 +3,8 @@
 A change message names its relation only by id and its values only by
 position.  The Relation message in force at that point of the log gives the
 names.  Relation messages are few (one per table per connection, plus schema
-changes), so they are decoded separately from the bulk of the log and the
-change-to-relation lookup is a range join on ``relation_id`` that adaptive
-execution turns into a broadcast once it has measured the small side.
+changes), so they are decoded separately from the bulk of the log and reduced to
+real changes, which every task of the lookup holds in memory.
 """
 
 from __future__ import annotations
@@ -20,6 +19,10 @@ from tidewater.operators.transactions import message_tag
 from tidewater.sources.pgoutput import decode_raw
 
 
+#: Spans that are held in memory at most: a few hundred bytes each.
+MOST_SPANS = 20_000
+
+
 def public_if_empty(namespace: Column) -> Column:
     """An empty namespace names the ``public`` schema."""
     return F.when(namespace == "", F.lit("public")).otherwise(namespace)
@@ -35,17 +38,22 @@ def relation_messages(messages: DataFrame) -> DataFrame:
 
 
 def relation_spans(relations: DataFrame, from_start: bool = False) -> DataFrame:
-    """Each Relation message with the span of the log it governs.
+    """What each relation was called and made of, with the span of the log it governs.
 
-    ``valid_to_seq`` is the seq of the next Relation message for the same id
-    (NULL for the last); ``table_schema`` reads an empty namespace as public.
-    With ``from_start`` a relation's first message also governs what came before.
+    A Relation message that says the same as the one before it starts no span, so there are
+    as many as real changes, however often the server repeats itself.
+    ``valid_to_seq`` is the seq of the relation's next span (NULL for the last);
+    ``table_schema`` reads an empty namespace as public.  With ``from_start`` a relation's
+    first span also governs what came before.
     """
     w = Window.partitionBy("relation_id").orderBy("seq")
+    said = F.struct("namespace", "relation_name", "replica_identity", "rel_columns")
+    starts = relations.withColumn("__said", said).withColumn("__before", F.lag("__said").over(w)).where(
+        F.col("__before").isNull() | (F.col("__before") != F.col("__said")))
     valid_from = F.col("seq")
     if from_start:
         valid_from = F.when(F.lag("seq").over(w).isNull(), F.lit(-1)).otherwise(valid_from)
-    return relations.select(
+    return starts.select(
         "relation_id", "seq", valid_from.alias("valid_from_seq"),
         F.lead("seq").over(w).alias("valid_to_seq"),
         public_if_empty(F.col("namespace")).alias("table_schema"),
@@ -53,6 +61,16 @@ def relation_spans(relations: DataFrame, from_start: bool = False) -> DataFrame:
         "rel_columns")
 
 
+def in_memory(spans: DataFrame, most: int = MOST_SPANS) -> DataFrame:
+    """``spans`` as a local table, read from the log once.
+
+    Spark knows its size, so joins send it to every task, which looks its changes up in
+    memory: the log itself is not shuffled.  More than ``most`` spans stay distributed.
+    """
+    found = spans.limit(most + 1).toArrow()
+    return spans if found.num_rows > most else spans.sparkSession.createDataFrame(found, spans.schema)
+
+
 def schema_versions(relations: DataFrame) -> DataFrame:
     """Schema versions per relation id.
 

@@ -130,6 +130,10 @@ def events_after_gtid_set(events: DataFrame, executed: str) -> DataFrame:
     return ev.join(iv, cond, "left_anti")
 
 
+#: The columns of a saved set of transactions.
+NO_TRANSACTIONS = "server_uuid string, first_no long, last_no long"
+
+
 def extended_gtid_set(events: DataFrame, saved: DataFrame) -> DataFrame:
     """The saved transactions and those of ``events``, one row per unbroken run.
 
@@ -154,7 +158,7 @@ def save_gtid_set(spark: SparkSession, events: DataFrame, path: str, first: str
     saved = table.read()
     if saved is None:
         saved = spark.createDataFrame(parse_gtid_set(first),
-                                      "server_uuid string, first_no long, last_no long")
+                                      NO_TRANSACTIONS)
     return table.read(table.commit(extended_gtid_set(events, saved)))
 
 

@@ -29,7 +29,7 @@ from tidewater.operators.merge import (
     fill_unchanged, merge_changes)
 from tidewater.operators.relations import (
     TargetTable, bind_schema, relation_messages,
-    relation_spans, schema_versions, version_column_types)
+    in_memory, relation_spans, schema_versions, version_column_types)
 from tidewater.operators.transactions import (
     committed_changes, distinct_by_lsn, message_headers,
     message_tag, wal_transactions)
@@ -81,7 +81,7 @@ def wal_bind_schema_job(spark: SparkSession, base_dir: str) -> DataFrame:
     tagged = wal.where(message_tag().isin("I", "U", "D"))
     changes = decode_raw(tagged).select("seq", "lsn", "tag", "relation_id",
                                         "old_cells", "new_cells")
-    spans = relation_spans(relation_messages(wal))
+    spans = in_memory(relation_spans(relation_messages(wal)))
     return bind_schema(changes, spans).select(
         "seq", "table_schema", "table_name", "tag", "values", "old_values")
 
@@ -265,7 +265,7 @@ def truncate_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
     t = decode_raw(wal.where(message_tag() == "T").select("seq", "lsn", "payload"))
     t = distinct_by_lsn(t.select("lsn", "seq", "truncated_ids"))
     ids = t.select("seq", F.explode("truncated_ids").alias("relation_id"))
-    spans = relation_spans(relation_messages(wal))
+    spans = in_memory(relation_spans(relation_messages(wal)))
     s = spans.select(F.col("relation_id").alias("rid"), "valid_from_seq", "valid_to_seq",
                      "table_schema", "table_name")
     cond = ((ids["relation_id"] == s["rid"]) & (ids["seq"] > s["valid_from_seq"])

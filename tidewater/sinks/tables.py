@@ -58,9 +58,10 @@ def write_replace(df: DataFrame, path: str, fmt: str = "parquet") -> None:
 class VersionedTable:
     """A merged table stored as committed version folders."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.partition_by = partition_by
 
     def versions(self) -> list[int]:
         out = []
@@ -74,7 +75,7 @@ class VersionedTable:
         v = self.versions()
         return v[-1] if v else None
 
-    def _dir(self, version: int) -> str:
+    def folder(self, version: int) -> str:
         return f"{self.path}/v={version:06d}"
 
     def read(self, version: int | None = None) -> DataFrame | None:
@@ -82,13 +83,13 @@ class VersionedTable:
         v = version or self.current_version()
         if v is None:
             return None
-        return self.spark.read.parquet(self._dir(v))
+        return self.spark.read.parquet(self.folder(v))
 
     def read_through(self, version: int) -> DataFrame:
         """The rows of all versions up to the given one, of a table whose versions
         hold only what they add.  Older rows read newer columns as NULL."""
         return self.spark.read.option("mergeSchema", True).parquet(
-            *[self._dir(v) for v in range(1, version + 1)])
+            *[self.folder(v) for v in range(1, version + 1)])
 
     def commit(self, df: DataFrame, after: int | None = None) -> int:
         """Write ``df`` as the next version and mark it committed.
@@ -96,8 +97,9 @@ class VersionedTable:
         With ``after`` it becomes the version after that one, in place of what a
         run that broke off has left there."""
         nxt = ((self.current_version() or 0) if after is None else after) + 1
-        target = self._dir(nxt)
-        df.write.mode("overwrite").parquet(target)
+        target = self.folder(nxt)
+        writer = df.write.mode("overwrite")
+        (writer.partitionBy(self.partition_by) if self.partition_by else writer).parquet(target)
         _touch(self.spark, f"{target}/{MARKER}")
         return nxt
 
