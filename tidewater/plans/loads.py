@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType, _parse_datatype_string
 
+from tidewater.operators import evolution
 from tidewater.operators.median import lower_median
 from tidewater.operators.merge import history_as_of, history_current, history_versions, upsert
 from tidewater.operators.schema import evolve
@@ -306,3 +307,8 @@ def snapshot_schema_job(spark: SparkSession, base_dir: str) -> DataFrame:
               "orders": read_table(spark, base_dir, "src_orders")}
     return snapshot_schema(spark, read_table(spark, base_dir, "catalog_columns"),
                            "postgres", "inventory", landed, scratch_path(spark, "snapshot"))
+
+
+def schema_evolution_conflict_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What became of every landed batch: loaded, or refused for its column types."""
+    return evolution.load_batches(spark, read_table(spark, base_dir, "load_batches"), scratch_path(spark, "evolving"))
