@@ -159,15 +159,20 @@ def _stored(spark, base_dir):
 
 
 def load_append_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Stored replica rows then the incoming snapshot rows."""
+    """Stored replica rows then the incoming snapshot rows, appended to the destination."""
     stored, incoming = _stored(spark, base_dir)
-    return append_rows(stored, incoming).select("id", "email", "_load_id")
+    path = scratch_path(spark, "appended")
+    write_append(stored, path)
+    write_append(append_rows(stored.limit(0), incoming), path)
+    return spark.read.parquet(path).select("id", "email", "_load_id")
 
 
 def load_replace_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """The destination after a replace: exactly the incoming rows."""
-    _, incoming = _stored(spark, base_dir)
-    return incoming.select("id", "first_name", "last_name", "email", "balance")
+    stored, incoming = _stored(spark, base_dir)
+    table = VersionedTable(spark, scratch_path(spark, "replaced"))
+    table.commit(stored)
+    return table.read(table.commit(incoming)).select("id", "first_name", "last_name", "email", "balance")
 
 
 def load_upsert_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -254,9 +259,10 @@ def snapshot_schema(spark: SparkSession, catalog: DataFrame, source: str, schema
                     include: list[str] | None = None) -> DataFrame:
     """Snapshot every selected base table of a schema once.
 
-    ``landed`` maps table names to their data.  Each snapshot is appended to
+    ``landed`` maps table names to their data.  Each snapshot is written to
     ``dest/<table>``; the table is marked done (with its row count) only after
-    the write, and tables already done are not read again.  Returns one row
+    the write, and tables already done are not read again.  A table without data is
+    reported with no rows and stays open.  Returns one row
     per table: primary key, columns and rows written.
     """
     from tidewater.functions.globs import table_selected
@@ -286,12 +292,12 @@ def snapshot_schema(spark: SparkSession, catalog: DataFrame, source: str, schema
             out.append((schema, r.table_name, keys, cols, done[r.table_name]))
             continue
         data = landed.get(r.table_name)
-        n = 0
-        if data is not None:
-            snap = ordered_snapshot(data, catalog, source, schema, r.table_name)
-            path = join_path(dest, r.table_name)
-            write_append(snap, path)
-            n = spark.read.parquet(path).count()
+        if data is None:  # nothing to read yet: a later run takes it
+            out.append((schema, r.table_name, keys, cols, 0))
+            continue
+        # A run that broke off leaves a version that the next one replaces.
+        table = VersionedTable(spark, join_path(dest, r.table_name))
+        n = table.read(table.commit(ordered_snapshot(data, catalog, source, schema, r.table_name), after=0)).count()
         done[r.table_name] = n
         done_table.commit(spark.createDataFrame(list(done.items()),
                                                 "table_name string, row_count bigint"))

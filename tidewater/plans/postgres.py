@@ -26,13 +26,15 @@ from tidewater.operators.changes import (
     typed_values, with_delete_placeholders)
 from tidewater.operators.median import lower_median
 from tidewater.operators.merge import (
-    fill_unchanged, merge_changes)
+    fill_unchanged, latest_per_key, merge_changes, position)
 from tidewater.operators.relations import (
     TargetTable, bind_schema, relation_messages,
     in_memory, relation_spans, schema_versions, version_column_types)
 from tidewater.operators.transactions import (
     committed_changes, distinct_by_lsn, message_headers,
     message_tag, wal_transactions)
+from tidewater.session import scratch_path
+from tidewater.sinks.tables import VersionedTable, join_path, write_append
 from tidewater.sources.pgoutput import decode_raw, wal_decode
 from tidewater.sources.tables import read_table
 
@@ -120,12 +122,59 @@ def wal_changes_job(spark: SparkSession, base_dir: str) -> DataFrame:
         *target.names, "_op", "_lsn", "_commit_lsn", "_deleted_ts", "toasted")
 
 
-def _snapshot(spark: SparkSession, base_dir: str, target: TargetTable) -> DataFrame:
-    """The snapshot with every target column (absent ones NULL) and _lsn NULL."""
-    snap = read_table(spark, base_dir, "src_customers")
-    cols = [F.col(c.name) if c.name in snap.columns
+def _shaped(stored: DataFrame, target: TargetTable, *others: str) -> DataFrame:
+    """A stored table or snapshot with every target column (absent ones NULL) and _lsn."""
+    cols = [F.col(c.name) if c.name in stored.columns
             else F.lit(None).cast(c.spark_type).alias(c.name) for c in target.columns]
-    return snap.select(*cols, F.lit(None).cast("long").alias("_lsn"))
+    lsn = F.col("_lsn") if "_lsn" in stored.columns else F.lit(None)
+    return stored.select(*cols, lsn.cast("long").alias("_lsn"), *others)
+
+
+def _since(log: BoundLog, applied: int | None) -> BoundLog:
+    """Only the changes that were committed after the position ``applied``."""
+    return log if applied is None else replace(log, changes=log.changes.where(F.col("commit_lsn") > F.lit(applied)))
+
+
+def log_end(wal: DataFrame) -> int | None:
+    """The position of the last Commit."""
+    return message_headers(wal.where(message_tag() == "C")).agg(F.max("commit_lsn")).first()[0]
+
+
+def keep_replica(spark: SparkSession, wal: DataFrame, first: DataFrame, path: str) -> DataFrame:
+    """Bring the replica of inventory.customers in ``path`` up to the end of the log.
+
+    The first run starts from ``first``, a snapshot or an older replica, and later ones from
+    what the last has written."""
+    def merged(held: DataFrame | None, applied: int | None) -> DataFrame:
+        log = bound_log(wal, distinct=False, table=CUSTOMERS)
+        target = log.target(*CUSTOMERS)
+        stored = _shaped(first if held is None else held, target)
+        return merge_changes(stored, filled_changes(_since(log, applied), target, stored), ["id"], target.names + ["_lsn"])
+
+    return VersionedTable(spark, path).keep(log_end(wal), merged)
+
+
+def keep_history(spark: SparkSession, wal: DataFrame, first: DataFrame, path: str) -> DataFrame:
+    """Append the changes of inventory.customers that the history in ``path`` lacks, one row
+    each.  It begins with the rows of ``first``, a snapshot or an older history."""
+    def added(held: DataFrame | None, applied: int | None) -> DataFrame:
+        log = bound_log(wal, table=CUSTOMERS)
+        target = log.target(*CUSTOMERS)
+        start = _shaped(first, target)
+        # What unchanged cells held before the log, or before this part of it.
+        before = start.where("_lsn is null") if held is None else latest_per_key(held, ["id"], [position()])
+        new = filled_changes(_since(log, applied), target, before)
+        if held is not None:
+            return new.select(*target.names, "_op", "_lsn", "_deleted_ts")
+        if "_lsn" in first.columns:
+            new = new.join(first.where("_lsn is not null").select("id", "_lsn").distinct(), ["id", "_lsn"], "left_anti")
+        deleted = F.col("_deleted_ts") if "_deleted_ts" in first.columns else F.lit(None).cast("timestamp")
+        start = _shaped(first.withColumn("__deleted", deleted), target, "__deleted").withColumnRenamed("__deleted", "_deleted_ts")
+        op = F.when(F.col("_lsn").isNull(), "S").when(F.col("_deleted_ts").isNotNull(), "D").otherwise("U")
+        return start.withColumn("_op", op).unionByName(new, allowMissingColumns=True).select(
+            *target.names, "_op", "_lsn", "_deleted_ts")
+
+    return VersionedTable(spark, path).keep(log_end(wal), added, append=True)
 
 
 def toastable(target: TargetTable) -> list[str]:
@@ -169,21 +218,15 @@ def pg_typed_columns_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def pg_replica_merge_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Replica of inventory.customers: snapshot, then committed changes
     merged by position."""
-    log, target = customers_log(spark, base_dir, distinct=False)
-    snap = _snapshot(spark, base_dir, target)
-    changes = filled_changes(log, target, read_table(spark, base_dir, "src_customers"))
-    return merge_changes(snap, changes, ["id"], target.names + ["_lsn"])
+    return keep_replica(spark, _wal(spark, base_dir), read_table(spark, base_dir, "src_customers"),
+                        scratch_path(spark, "replica"))
 
 
 def pg_change_history_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Append-only history of inventory.customers: snapshot rows then one
     row per committed change."""
-    log, target = customers_log(spark, base_dir)
-    snap = _snapshot(spark, base_dir, target) \
-        .withColumn("_op", F.lit("S")).withColumn("_deleted_ts", F.lit(None).cast("timestamp"))
-    changes = filled_changes(log, target, read_table(spark, base_dir, "src_customers"))
-    cols = target.names + ["_op", "_lsn", "_deleted_ts"]
-    return snap.select(*cols).unionByName(changes.select(*cols))
+    return keep_history(spark, _wal(spark, base_dir), read_table(spark, base_dir, "src_customers"),
+                        scratch_path(spark, "history"))
 
 
 def delete_placeholders_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -203,25 +246,17 @@ def delete_placeholders_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def cdc_merge_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Apply the log's changes to the stored replica without moving any key
     back to an older position."""
-    log, target = customers_log(spark, base_dir, distinct=False)
     stored = read_table(spark, base_dir, "replica_customers")
-    changes = filled_changes(log, target, stored)
-    cols = ["id", "first_name", "last_name", "email", "balance", "notes", "_lsn"]
-    return merge_changes(stored, changes, ["id"], cols)
+    return keep_replica(spark, _wal(spark, base_dir), stored, scratch_path(spark, "replica")).select(
+        "id", "first_name", "last_name", "email", "balance", "notes", "_lsn")
 
 
 def cdc_history_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Append the log's changes to the stored history; changes already
     stored at the same (id, position) are not appended again."""
-    log, target = customers_log(spark, base_dir)
-    hist = read_table(spark, base_dir, "customer_history")
-    recs = change_records(log, *CUSTOMERS, target=target)
-    new = recs.join(hist.where(F.col("_lsn").isNotNull()).select("id", "_lsn").distinct(),
-                    ["id", "_lsn"], "left_anti")
-    cols = ["id", "email", "loyalty_tier", "_lsn", "_deleted_ts"]
-    stored = hist.withColumn("loyalty_tier", F.lit(None).cast("string")) \
-        if "loyalty_tier" not in hist.columns else hist
-    return stored.select(*cols).unionByName(new.select(*cols))
+    stored = read_table(spark, base_dir, "customer_history")
+    return keep_history(spark, _wal(spark, base_dir), stored, scratch_path(spark, "history")).select(
+        "id", "email", "loyalty_tier", "_lsn", "_deleted_ts")
 
 
 # ------------------------------------------------------------ positions
@@ -286,7 +321,7 @@ def pg_route_tables_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def snapshot_handoff(spark: SparkSession, base_dir: str, start_lsn: int) -> DataFrame:
     """Snapshot plus only the changes committed after ``start_lsn``."""
     log, target = customers_log(spark, base_dir, distinct=False)
-    snap = _snapshot(spark, base_dir, target)
+    snap = _shaped(read_table(spark, base_dir, "src_customers"), target)
     # The snapshot holds all earlier changes, so they must not fill cells either.
     log = replace(log, changes=log.changes.where(F.col("commit_lsn") > F.lit(start_lsn)))
     changes = filled_changes(log, target, read_table(spark, base_dir, "src_customers"))
@@ -343,8 +378,6 @@ def route_tables(spark: SparkSession, messages: DataFrame, dest: str,
     ``modes`` (``{"schema.table": mode}``) asks for something else.  Merging
     a keyless table is refused.  Returns the routing summary.
     """
-    from tidewater.sinks.tables import VersionedTable, join_path, write_append
-
     log = bound_log(messages)
     summary = pg_route_tables(log)
     for row in summary.select("table_schema", "table_name", "key").collect():

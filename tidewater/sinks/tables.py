@@ -39,9 +39,11 @@ def _list(spark: SparkSession, path: str) -> list[str]:
     return [st.getPath().getName() for st in fs.listStatus(hpath)]
 
 
-def _touch(spark: SparkSession, path: str) -> None:
+def _put(spark: SparkSession, path: str, text: str) -> None:
     fs, hpath, _ = _fs(spark, path)
-    fs.create(hpath, True).close()
+    out = fs.create(hpath, True)
+    out.write(bytearray(text.encode()))
+    out.close()
 
 
 def write_append(df: DataFrame, path: str, fmt: str = "parquet") -> None:
@@ -91,8 +93,35 @@ class VersionedTable:
         return self.spark.read.option("mergeSchema", True).parquet(
             *[self.folder(v) for v in range(1, version + 1)])
 
-    def commit(self, df: DataFrame, after: int | None = None) -> int:
-        """Write ``df`` as the next version and mark it committed.
+    def position(self) -> int | None:
+        """The log position that was committed with the newest version."""
+        version = self.current_version()
+        if version is None:
+            return None
+        fs, path, jvm = _fs(self.spark, f"{self.folder(version)}/{MARKER}")
+        stream = fs.open(path)
+        text = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        stream.close()
+        return int(text) if text else None
+
+    def keep(self, end: int | None, build: Callable[[DataFrame | None, int | None], DataFrame],
+             append: bool = False) -> DataFrame:
+        """Bring the table up to the log position ``end`` and return it.
+
+        ``build`` gets the table (None at first) and the position that it holds, and
+        returns the next version, or only what it adds with ``append``.  Data and position
+        are committed together, and a run without anything new changes nothing."""
+        held, version, applied = self.read(), self.current_version(), self.position()
+        if held is not None and append:
+            held = self.read_through(version)
+        if held is not None and (end is None or (applied is not None and applied >= end)):
+            return held
+        version = self.commit(build(held, applied), position=end)
+        return self.read_through(version) if append else self.read(version)
+
+    def commit(self, df: DataFrame, after: int | None = None, position: int | None = None) -> int:
+        """Write ``df`` as the next version and mark it committed, with the log position
+        that it holds, if given.
 
         With ``after`` it becomes the version after that one, in place of what a
         run that broke off has left there."""
@@ -100,7 +129,7 @@ class VersionedTable:
         target = self.folder(nxt)
         writer = df.write.mode("overwrite")
         (writer.partitionBy(self.partition_by) if self.partition_by else writer).parquet(target)
-        _touch(self.spark, f"{target}/{MARKER}")
+        _put(self.spark, f"{target}/{MARKER}", "" if position is None else str(position))
         return nxt
 
     def update(self, fn: Callable[[DataFrame | None], DataFrame]) -> int:
