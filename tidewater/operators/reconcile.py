@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.sinks.upsert import common_types
+from tidewater.operators.schema import common_types
 
 #: Buckets of keys.  One difference costs the join of one in so many rows.
 BUCKETS = 4096

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
-    ByteType, DataType, DateType, DecimalType, DoubleType, FloatType,
-    IntegerType, LongType, ShortType, TimestampNTZType, TimestampType)
+    ArrayType, ByteType, DataType, DateType, DecimalType, DoubleType, FloatType,
+    IntegerType, LongType, MapType, ShortType, StringType, StructType, TimestampNTZType,
+    TimestampType)
 
 _INTEGRAL = {ByteType: 3, ShortType: 5, IntegerType: 10, LongType: 20}
+_NESTED = (ArrayType, MapType, StructType)
 
 
 class SchemaConflict(TypeError):
@@ -45,6 +47,26 @@ def wider_type(a: DataType, b: DataType, where: str = "") -> DataType:
     raise SchemaConflict(f"{where}: cannot widen {a.simpleString()} and {b.simpleString()}")
 
 
+def common_types(a: DataFrame, b: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both frames with equal types in the columns that they share: the wider
+    type where one exists, else text (JSON for nested values)."""
+    types_a, types_b = ({f.name: f.dataType for f in df.schema.fields} for df in (a, b))
+    wider = {}
+    for name in types_a.keys() & types_b.keys():
+        if types_a[name] != types_b[name]:
+            try:
+                wider[name] = wider_type(types_a[name], types_b[name])
+            except SchemaConflict:
+                wider[name] = StringType()
+
+    def cast(df: DataFrame, types: dict) -> DataFrame:
+        return df.withColumns({
+            name: F.to_json(name) if isinstance(to, StringType) and isinstance(types[name], _NESTED)
+            else F.col(name).cast(to) for name, to in wider.items()})
+
+    return cast(a, types_a), cast(b, types_b)
+
+
 def evolve(stored: DataFrame, incoming: DataFrame, table: str = "table") -> DataFrame:
     """Stored rows and incoming rows in one widened schema.
 

@@ -15,12 +15,13 @@ from tidewater.functions.geometry import geometry_struct
 from tidewater.functions.globs import table_selected
 from tidewater.functions.positions import binlog_position
 from tidewater.operators.binlog import (
-    BinlogTable, binlog_changes, change_records, column_type_rows,
-    distinct_events, resolve_table, schema_versions, typed_image)
+    BinlogTable, binlog_changes, change_images, change_records, column_type_rows,
+    distinct_events, key_columns, resolve_table, schema_versions, typed_image)
 from tidewater.operators.intervals import merge_intervals, parse_gtid_set, unite_intervals
 from tidewater.operators.merge import latest_per_key, merge_changes
+from tidewater.operators.schema import common_types
 from tidewater.session import scratch_path
-from tidewater.sinks.tables import VersionedTable
+from tidewater.sinks.tables import VersionedTable, join_path
 from tidewater.sources.tables import read_table
 
 CUSTOMERS = ("shop", "customers")
@@ -114,26 +115,17 @@ def gtid_parts(gtid):
             F.substring_index(gtid, ":", -1).cast("long").alias("txn"))
 
 
-def events_after_gtid_set(events: DataFrame, executed: str) -> DataFrame:
-    """Events whose GTID is not covered by the executed GTID set text.
-
-    The parsed set has one row per interval, a size known on the driver,
-    so it is broadcast into a range anti join.
-    """
-    spark = events.sparkSession
-    intervals = parse_gtid_set(executed)
-    ev = events.select("*", *gtid_parts(F.col("gtid")))
-    if not intervals:
-        return ev
-    iv = F.broadcast(spark.createDataFrame(intervals, "iv_uuid string, lo long, hi long"))
-    cond = (ev["uuid"] == iv["iv_uuid"]) & (ev["txn"] >= iv["lo"]) & (ev["txn"] <= iv["hi"])
-    return ev.join(iv, cond, "left_anti")
-
-
 #: The columns of a saved set of transactions.
 NO_TRANSACTIONS = "server_uuid string, first_no long, last_no long"
 
 
+def events_after_gtid_set(events: DataFrame, executed: DataFrame) -> DataFrame:
+    """Events whose GTID no row of ``executed`` covers, a saved set of transactions."""
+    runs = executed.select(F.lower("server_uuid").alias("run_uuid"), "first_no", "last_no")
+    covered = (F.col("uuid") == F.col("run_uuid")) & F.col("txn").between(F.col("first_no"), F.col("last_no"))
+    return events.select("*", *gtid_parts(F.col("gtid"))).join(runs, covered, "left_anti")
+
+
 def extended_gtid_set(events: DataFrame, saved: DataFrame) -> DataFrame:
     """The saved transactions and those of ``events``, one row per unbroken run.
 
@@ -168,13 +160,27 @@ def gtid_resume_set_job(spark: SparkSession, base_dir: str) -> DataFrame:
                          scratch_path(spark, "gtid-set"), "b7e3c9a0-4f21-4d8e-9c55-1a2f6e8d3b70:1-1000")
 
 
+def scan_new_transactions(spark: SparkSession, events: DataFrame, root: str, first: str = "") -> DataFrame:
+    """The events of transactions that no earlier run has read, as written below ``root``.
+
+    The set of executed transactions is extended by them once they are written.  ``first`` is
+    the set, as text, that the very first run starts from."""
+    found, executed = (VersionedTable(spark, join_path(root, name)) for name in ("events", "executed"))
+    saved = executed.read()
+    if saved is None:  # as large as the text that was given
+        saved = F.broadcast(spark.createDataFrame(parse_gtid_set(first), NO_TRANSACTIONS))
+    # A run that broke off before it saved the set left events that this one writes over.
+    new = found.read(found.commit(events_after_gtid_set(events, saved), after=executed.current_version() or 0))
+    save_gtid_set(spark, new, executed.path, first)
+    return new
+
+
 def binlog_scan_gtid_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Events not covered by the server's transactions 1-1000."""
-    ev = _events(spark, base_dir)
-    first = ev.orderBy("_lsn").select("gtid").first()
-    uuid = first[0].split(":")[0] if first else ""
-    out = events_after_gtid_set(ev, f"{uuid}:1-1000")
-    return out.select("log_file", "log_pos", "gtid", "schema", "table")
+    ev = _events(spark, base_dir).select("log_file", "log_pos", "gtid", "schema", "table")
+    first = ev.agg(F.min_by("gtid", F.struct(binlog_position("log_file", "log_pos")))).first()[0]
+    new = scan_new_transactions(spark, ev, scratch_path(spark, "gtid-scan"), f"{first.split(':')[0]}:1-1000" if first else "")
+    return new.select(*ev.columns)
 
 
 def binlog_schema_versions_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -193,30 +199,14 @@ def table_events(spark: SparkSession, base_dir: str, schema: str, table: str) ->
     return distinct_events(raw.where((F.col("schema") == schema) & (F.col("table") == table)))
 
 
-def _customer_records(spark: SparkSession, base_dir: str):
-    ev = table_events(spark, base_dir, *CUSTOMERS)
-    table = customers_table(ev)
-    return change_records(binlog_changes(ev), table), table
-
-
-def mysql_change_history_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every captured change to shop.customers as its own typed row."""
-    recs, table = _customer_records(spark, base_dir)
-    return recs.select(*table.names, "_op", "_lsn", "_ord", "_deleted_ts")
-
-
-def mysql_replica_merge_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Replica of shop.customers built from the binlog into an empty target.
+def _replica_of_all(events: DataFrame, table: BinlogTable) -> DataFrame:
+    """The replica that ``events`` make of an empty table.
 
     The merge runs on the untyped text images with only the key typed, so
     the conversions (the geometry one runs in Python) touch one winning row
     per key rather than every change.
     """
-    from tidewater.operators.binlog import change_images, key_columns
-
-    ev = table_events(spark, base_dir, *CUSTOMERS)
-    table = customers_table(ev)
-    imgs = change_images(binlog_changes(ev), table)
+    imgs = change_images(binlog_changes(events), table)
     keys = list(table.keys)
     raw = imgs.select(*key_columns(table), "__img", "_op", "_lsn",
                       F.col("ord").alias("_ord"))
@@ -227,6 +217,54 @@ def mysql_replica_merge_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return won.select(*keys, *values, "_lsn").select(*table.names, "_lsn")
 
 
+def _keep_customers(spark: SparkSession, binlog: DataFrame, root: str, history: bool) -> DataFrame:
+    of_table = binlog.where((F.col("schema") == CUSTOMERS[0]) & (F.col("table") == CUSTOMERS[1]))
+
+    def build(held: DataFrame | None, applied: int | None) -> DataFrame:
+        events = distinct_events(of_table)
+        if applied is not None:
+            events = events.where(F.col("_lsn") > F.lit(applied))
+        table = customers_table(events)
+        if held is None and not history:
+            return _replica_of_all(events, table)
+        recs = change_records(binlog_changes(events), table)
+        if history:
+            return recs.select(*table.names, "_op", "_lsn", "_ord", "_deleted_ts")
+        held, recs = common_types(held, recs)
+        names = [*held.columns[:-1], *(c for c in table.names if c not in held.columns), "_lsn"]
+        missing = lambda df, other: df.withColumns({
+            c: F.lit(None).cast(other.schema[c].dataType) for c in names if c not in df.columns})
+        return merge_changes(missing(held, recs), missing(recs, held), list(table.keys), names)
+
+    end = of_table.agg(F.max(binlog_position("log_file", "log_pos"))).first()[0]
+    kept = VersionedTable(spark, join_path(root, "rows")).keep(end, build, append=history)
+    save_gtid_set(spark, binlog, join_path(root, "executed"))
+    return kept
+
+
+def keep_replica(spark: SparkSession, binlog: DataFrame, root: str) -> DataFrame:
+    """Bring the replica of shop.customers below ``root`` up to the end of the binlog.
+
+    It is saved with the position of its last event (file number and offset in one), and
+    the executed transactions beside it.  A later run applies only newer events."""
+    return _keep_customers(spark, binlog, root, history=False)
+
+
+def keep_history(spark: SparkSession, binlog: DataFrame, root: str) -> DataFrame:
+    """As :func:`keep_replica`, for a history to which each change is appended as its own row."""
+    return _keep_customers(spark, binlog, root, history=True)
+
+
+def mysql_change_history_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every captured change to shop.customers as its own typed row."""
+    return keep_history(spark, read_table(spark, base_dir, "binlog_rows"), scratch_path(spark, "mysql-history"))
+
+
+def mysql_replica_merge_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Replica of shop.customers built from the binlog into an empty target."""
+    return keep_replica(spark, read_table(spark, base_dir, "binlog_rows"), scratch_path(spark, "mysql-replica"))
+
+
 def mysql_typed_columns_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Row images of shop.customers events converted by binlog column type."""
     ev = table_events(spark, base_dir, *CUSTOMERS)

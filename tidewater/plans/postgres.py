@@ -33,8 +33,8 @@ from tidewater.operators.relations import (
 from tidewater.operators.transactions import (
     committed_changes, distinct_by_lsn, message_headers,
     message_tag, wal_transactions)
-from tidewater.session import scratch_path
-from tidewater.sinks.tables import VersionedTable, join_path, write_append
+from tidewater.session import checkpoint_root, scratch_path
+from tidewater.sinks.tables import VersionedTable, join_path
 from tidewater.sources.pgoutput import decode_raw, wal_decode
 from tidewater.sources.tables import read_table
 
@@ -272,9 +272,9 @@ def first_commit_lsn(wal: DataFrame) -> int | None:
     return c.agg(F.min_by("commit_lsn", "seq")).first()[0]
 
 
-def wal_scan(wal: DataFrame, start_lsn: int, end_lsn: int) -> DataFrame:
+def wal_scan(wal: DataFrame, start_lsn: int | None, end_lsn: int | None) -> DataFrame:
     """Distinct change messages whose transaction committed in
-    ``(start_lsn, end_lsn]``; seq, lsn, commit_lsn, tag, relation_id."""
+    ``(start_lsn, end_lsn]``, none if one is None; seq, lsn, commit_lsn, tag, relation_id."""
     heads = message_headers(wal)
     tx = wal_transactions(wal).where(
         (F.col("commit_lsn") > F.lit(start_lsn)) & (F.col("commit_lsn") <= F.lit(end_lsn)))
@@ -283,15 +283,39 @@ def wal_scan(wal: DataFrame, start_lsn: int, end_lsn: int) -> DataFrame:
     return out.join(rel, "seq").select("seq", "lsn", "commit_lsn", "tag", "relation_id")
 
 
+#: Messages that a folder of the landed log holds.
+FOLDER_MESSAGES = 1 << 20
+
+
+def land_messages(messages: DataFrame, path: str) -> None:
+    """Add captured messages to the log in ``path``, in folders by their ``seq``."""
+    messages.withColumn("span", F.floor(F.col("seq") / FOLDER_MESSAGES)).write.mode("append").partitionBy("span").parquet(path)
+
+
+def scan_new_changes(spark: SparkSession, wal: DataFrame, path: str, start_lsn: int | None) -> DataFrame:
+    """Add the changes that were committed since the last run to the table in ``path``.
+
+    The first run starts after ``start_lsn``.  Each run ends at the largest position that the log
+    has when it starts, which is saved with its rows and is where the next one starts.  Of a
+    log written by :func:`land_messages` only folders with new messages are read.  Returns the
+    whole table."""
+    scanned = VersionedTable(spark, path)
+    version = scanned.current_version()
+    # All messages up to the last change found belong to transactions that are done.
+    last = version and scanned.read_through(version).agg(F.max("seq")).first()[0]
+    if last is not None:
+        wal = wal.where(F.col("seq") > F.lit(last))
+        if "span" in wal.columns:
+            wal = wal.where(F.col("span") >= F.lit(last // FOLDER_MESSAGES))
+    end = wal.agg(F.max("lsn")).first()[0]
+    return scanned.keep(end, lambda held, applied: wal_scan(wal, start_lsn if applied is None else applied, end), append=True)
+
+
 def wal_scan_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Changes committed after the first commit, up to the log end fixed at
     the start of the run."""
     wal = _wal(spark, base_dir)
-    end = wal.agg(F.max("lsn")).first()[0]
-    start = first_commit_lsn(wal)
-    if end is None or start is None:
-        return wal_scan(wal, 0, -1)
-    return wal_scan(wal, start, end)
+    return scan_new_changes(spark, wal, scratch_path(spark, "wal-scan"), first_commit_lsn(wal))
 
 
 def truncate_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -313,9 +337,9 @@ def truncate_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def pg_route_tables_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One destination per relation with a committed change: its latest
+    """Write one table per relation with a committed change, and return its latest
     column list, key, write mode and number of changes."""
-    return pg_route_tables(bound_log(_wal(spark, base_dir)))
+    return route_tables(spark, _wal(spark, base_dir), scratch_path(spark, "routed")).drop("last_commit")
 
 
 def snapshot_handoff(spark: SparkSession, base_dir: str, start_lsn: int) -> DataFrame:
@@ -376,36 +400,39 @@ def route_tables(spark: SparkSession, messages: DataFrame, dest: str,
     resolved from its Relation messages, and its own write mode: ``merge``
     for tables with a key, ``append`` (a change history) otherwise, unless
     ``modes`` (``{"schema.table": mode}``) asks for something else.  Merging
-    a keyless table is refused.  Returns the routing summary.
+    a keyless table is refused.  Each table is saved with the position that it holds, so
+    a later run applies only newer changes.  Returns the routing summary.
     """
+    checkpoint_root(spark)
     log = bound_log(messages)
+    log = replace(log, changes=log.changes.checkpoint())  # decoded once, for all tables
     summary = pg_route_tables(log)
-    for row in summary.select("table_schema", "table_name", "key").collect():
+    for row in summary.select("table_schema", "table_name", "key", "last_commit").collect():
         name = f"{row.table_schema}.{row.table_name}"
         mode = (modes or {}).get(name, "merge" if row.key else "append")
         if mode == "merge" and not row.key:
             raise ValueError(f"{name} has no primary key; it can only be appended")
         target = log.target(row.table_schema, row.table_name)
-        recs = change_records(log, row.table_schema, row.table_name, target=target)
-        path = join_path(dest, name)
-        if mode == "append":
-            write_append(recs.drop("toasted"), path)
-            continue
-        stored = VersionedTable(spark, path).read()
-        # An unchanged cell keeps what the stored table has.
-        recs = fill_unchanged(recs, target.keys, toastable(target), fallback=stored)
-        cols = target.names + ["_lsn"]
-        table = VersionedTable(spark, path)
-        table.update(lambda old, recs=recs, cols=cols, keys=target.keys: merge_changes(
-            old if old is not None else recs.select(*cols).limit(0), recs, keys, cols))
+
+        def build(held: DataFrame | None, applied: int | None) -> DataFrame:
+            recs = change_records(_since(log, applied), row.table_schema, row.table_name, target=target)
+            if mode == "append":
+                return recs.drop("toasted")
+            held = None if held is None else _shaped(held, target)
+            # An unchanged cell keeps what the stored table has.
+            recs = fill_unchanged(recs, target.keys, toastable(target), fallback=held)
+            cols = target.names + ["_lsn"]
+            return merge_changes(recs.select(*cols).limit(0) if held is None else held, recs, target.keys, cols)
+
+        VersionedTable(spark, join_path(dest, name)).keep(row.last_commit, build, append=mode == "append")
     return summary
 
 
 def pg_route_tables(log: BoundLog) -> DataFrame:
     """Routing summary of a bound log: per relation with a committed change,
-    its latest column list, key, write mode and number of changes."""
+    its latest column list, key, write mode, number of changes and last commit."""
     counts = log.changes.groupBy("table_schema", "table_name").agg(
-        F.count(F.lit(1)).alias("changes"))
+        F.count(F.lit(1)).alias("changes"), F.max("commit_lsn").alias("last_commit"))
     latest = log.spans.groupBy("table_schema", "table_name").agg(
         F.max_by("rel_columns", "seq").alias("rc"))
     out = counts.join(latest, ["table_schema", "table_name"])
@@ -415,4 +442,4 @@ def pg_route_tables(log: BoundLog) -> DataFrame:
         F.transform("rc", lambda c: c["name"]).alias("columns"),
         key.alias("key"),
         F.when(F.size(key) > 0, "merge").otherwise("append").alias("mode"),
-        "changes")
+        "changes", "last_commit")

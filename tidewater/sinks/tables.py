@@ -13,9 +13,14 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Callable
+from functools import reduce
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
+from tidewater.operators.schema import common_types
+
 _VERSION = re.compile(r"^v=(\d{6,})$")
 MARKER = "_COMMITTED"
 
@@ -89,9 +94,19 @@ class VersionedTable:
 
     def read_through(self, version: int) -> DataFrame:
         """The rows of all versions up to the given one, of a table whose versions
-        hold only what they add.  Older rows read newer columns as NULL."""
-        return self.spark.read.option("mergeSchema", True).parquet(
-            *[self.folder(v) for v in range(1, version + 1)])
+        hold only what they add.  Older rows read newer columns as NULL, and a column whose
+        type changed has the wider one."""
+        folders = [self.folder(v) for v in range(1, version + 1)]
+        try:
+            return self.spark.read.option("mergeSchema", True).parquet(*folders)
+        except (PySparkException, Py4JJavaError) as error:
+            if "CANNOT_MERGE_SCHEMAS" not in str(error):
+                raise
+        alike: dict[str, list[str]] = {}
+        for folder in folders:
+            alike.setdefault(self.spark.read.parquet(folder).schema.json(), []).append(folder)
+        parts = [self.spark.read.parquet(*same) for same in alike.values()]
+        return reduce(lambda a, b: DataFrame.unionByName(*common_types(a, b), allowMissingColumns=True), parts)
 
     def position(self) -> int | None:
         """The log position that was committed with the newest version."""

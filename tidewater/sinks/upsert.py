@@ -4,13 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
-from tidewater.operators.schema import SchemaConflict, wider_type
+from tidewater.operators.schema import common_types
 from tidewater.sinks.tables import VersionedTable, join_path
 
-_NESTED = (ArrayType, MapType, StructType)
-
 
 def upsert_frames(stored: DataFrame | None, incoming: DataFrame, keys: list[str]) -> DataFrame:
     """Stored rows whose key is not incoming, plus every incoming row.
@@ -28,26 +25,6 @@ def upsert_frames(stored: DataFrame | None, incoming: DataFrame, keys: list[str]
     return kept.unionByName(incoming, allowMissingColumns=True)
 
 
-def common_types(a: DataFrame, b: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Both frames with equal types in the columns that they share: the wider
-    type where one exists, else text (JSON for nested values)."""
-    types_a, types_b = ({f.name: f.dataType for f in df.schema.fields} for df in (a, b))
-    wider = {}
-    for name in types_a.keys() & types_b.keys():
-        if types_a[name] != types_b[name]:
-            try:
-                wider[name] = wider_type(types_a[name], types_b[name])
-            except SchemaConflict:
-                wider[name] = StringType()
-
-    def cast(df: DataFrame, types: dict) -> DataFrame:
-        return df.withColumns({
-            name: F.to_json(name) if isinstance(to, StringType) and isinstance(types[name], _NESTED)
-            else F.col(name).cast(to) for name, to in wider.items()})
-
-    return cast(a, types_a), cast(b, types_b)
-
-
 def upsert_with_children(spark: SparkSession, path: str, table: DataFrame,
                          children: dict[str, DataFrame], key: str) -> int:
     """Upsert ``table`` on ``key`` and replace the children of every
