@@ -1,15 +1,19 @@
 """Finding licence text in documents by matching statistics.
 
-The words of all licence templates form one generalised suffix automaton.  A
+Templates are licence notices and the paragraphs of whole licence texts.  The words of
+all templates form one generalised suffix automaton.  A
 document's words are streamed through it: at every word the automaton's state
 is the longest run of words ending there that some template holds.  Long runs
-are chained into spans of the template that they cover.  The automaton depends
+are chained into spans of each template that they cover.  The automaton depends
 on the templates alone, so it is small whatever the documents are.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
+from itertools import groupby
+from pathlib import Path
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -21,7 +25,7 @@ from tidewater.llm.texts import slices, utf8
 #: Phrases that name a licence, and the label each stands for.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
-#: Passages that are typical of a licence's text or notice.
+#: Notices that place a work under a licence, and typical passages.
 TEMPLATES = {
     "mit": (
         "permission is hereby granted free of charge to any person obtaining a copy of this software and "
@@ -59,8 +63,26 @@ TEMPLATES = {
         "this work is licensed under a creative commons attribution noncommercial 4 0 international license",
         "licensed under cc by nc 4 0",
     ),
+    "cc-by-sa": (
+        "this work is licensed under a creative commons attribution sharealike 4 0 international license",
+        "this work is licensed under a creative commons attribution share alike 4 0 international license",
+        "licensed under cc by sa 4 0",
+    ),
+    "cc-by-nd": (
+        "this work is licensed under a creative commons attribution noderivatives 4 0 international license",
+        "licensed under cc by nd 4 0",
+    ),
 }
 
+#: Whole licence texts.  A file's name up to the first dash is its label.
+TEXTS = Path(__file__).with_name("license_texts")
+
+#: Words of the shortest paragraph that tells a licence.
+PARAGRAPH_WORDS = 15
+
+#: Words that a text and a template must share in a row.
+LEAST_RUN = 5
+
 #: Words are runs of letters and digits of ASCII and of all other characters;
 #: this table turns everything else into spaces.
 _SEPARATE = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
@@ -71,6 +93,13 @@ def words(text: bytes) -> list[bytes]:
     return text.lower().translate(_SEPARATE).split()
 
 
+def paragraphs(folder: Path = TEXTS) -> list[tuple[str, list[bytes]]]:
+    """The label and words of every paragraph of the licence texts in ``folder``."""
+    found = [(path.stem.split("-")[0], words(part)) for path in sorted(folder.glob("*.txt"))
+             for part in re.split(rb"\n\s*\n", path.read_bytes())]
+    return [(label, sequence) for label, sequence in found if len(sequence) >= PARAGRAPH_WORDS]
+
+
 class Match(NamedTuple):
     """Words ``start`` to before ``end`` cover ``share`` of a label's template."""
 
@@ -78,23 +107,27 @@ class Match(NamedTuple):
     end: int
     label: str
     share: float
+    covered: int
 
 
 class LicenseAutomaton:
     """Generalised suffix automaton over the words of phrases and templates."""
 
-    def __init__(self, phrases: dict[str, str] = PHRASES, templates: dict[str, tuple[str, ...]] = TEMPLATES):
+    def __init__(self, phrases: dict[str, str] = PHRASES, templates: dict[str, tuple[str, ...]] = TEMPLATES,
+                 texts: Path | None = TEXTS):
         self.next: list[dict[int, int]] = [{}]
         self.link, self.length = [-1], [0]
         self.ids: dict[bytes, int] = {}
-        #: Of each state, a place (template, end) where its words stand.
-        self.place: list[tuple[int, int]] = [(-1, 0)]
         self.templates = [(label, words(t.encode())) for label, ts in templates.items() for t in ts]
+        self.templates += paragraphs(texts) if texts else []
+        places: dict[int, set[tuple[int, int]]] = {}
         named = [(label, words(p.encode())) for p, label in phrases.items()]
         for i, (_, sequence) in enumerate([*self.templates, *named]):
             state = 0
             for end, word in enumerate(sequence, 1):
-                state = self._extend(state, self.ids.setdefault(word, len(self.ids)), (i, end))
+                state = self._extend(state, self.ids.setdefault(word, len(self.ids)))
+                if i < len(self.templates):
+                    places.setdefault(state, set()).add((i, end))
         #: Of each state, the phrases (number of words, label) that end its words.
         self.ends: list[tuple] = [()] * len(self.next)
         for label, sequence in named:
@@ -102,14 +135,19 @@ class LicenseAutomaton:
             for word in sequence:
                 state = self.next[state][self.ids[word]]
             self.ends[state] += ((len(sequence), label),)
-        for state in sorted(range(1, len(self.next)), key=self.length.__getitem__):
+        by_length = sorted(range(1, len(self.next)), key=self.length.__getitem__)
+        for state in by_length:
             self.ends[state] += self.ends[self.link[state]]
+        for state in reversed(by_length):
+            if self.length[self.link[state]] >= LEAST_RUN:
+                places.setdefault(self.link[state], set()).update(places.get(state, ()))
+        #: Of each state of enough words, all places (template, end) where they stand.
+        self.places = {state: sorted(found) for state, found in places.items() if self.length[state] >= LEAST_RUN}
 
-    def _add(self, length: int, follows: dict[int, int], link: int, place: tuple[int, int]) -> int:
+    def _add(self, length: int, follows: dict[int, int], link: int) -> int:
         self.next.append(follows)
         self.length.append(length)
         self.link.append(link)
-        self.place.append(place)
         return len(self.next) - 1
 
     def _split(self, p: int, word: int) -> int:
@@ -118,17 +156,17 @@ class LicenseAutomaton:
         q = self.next[p][word]
         if self.length[q] == self.length[p] + 1:
             return q
-        clone = self._add(self.length[p] + 1, dict(self.next[q]), self.link[q], self.place[q])
+        clone = self._add(self.length[p] + 1, dict(self.next[q]), self.link[q])
         self.link[q] = clone
         while p >= 0 and self.next[p].get(word) == q:
             self.next[p][word] = clone
             p = self.link[p]
         return clone
 
-    def _extend(self, last: int, word: int, place: tuple[int, int]) -> int:
+    def _extend(self, last: int, word: int) -> int:
         if word in self.next[last]:
             return self._split(last, word)
-        new, p = self._add(self.length[last] + 1, {}, 0, place), last
+        new, p = self._add(self.length[last] + 1, {}, 0), last
         while p >= 0 and word not in self.next[p]:
             self.next[p][word] = new
             p = self.link[p]
@@ -136,25 +174,26 @@ class LicenseAutomaton:
             self.link[new] = self._split(p, word)
         return new
 
-    def scan(self, text: list[bytes], least_run: int = 5, gap: int = 4,
+    def scan(self, text: list[bytes], gap: int = 4,
              least_share: float = 0.6) -> tuple[list[tuple[int, str]], list[Match]]:
         """Places of phrases (first word, label), and covered template spans.
 
-        Runs of ``least_run`` words or more that follow each other in text and
+        Runs of ``LEAST_RUN`` words or more that follow each other in text and
         template, at most ``gap`` words apart in the text, form a span; it counts
-        if it holds ``least_share`` of the template's words.
+        if it holds ``least_share`` of the template's words.  Where spans of several
+        templates lie on each other, those that cover most words count.
         """
         phrases, runs = [], []
         state = length = 0
         ids, follow, links, lengths, ends = self.ids, self.next, self.link, self.length, self.ends
         for i, word in enumerate(map(ids.get, text)):
             if word is None:
-                if length >= least_run:
+                if length >= LEAST_RUN:
                     runs.append((i, state, length))
                 state = length = 0
                 continue
             if word not in follow[state]:
-                if length >= least_run:
+                if length >= LEAST_RUN:
                     runs.append((i, state, length))
                 while state and word not in follow[state]:
                     state = links[state]
@@ -163,28 +202,54 @@ class LicenseAutomaton:
                 state, length = follow[state][word], length + 1
                 if ends[state]:
                     phrases += [(i + 1 - n, label) for n, label in ends[state] if n <= length]
-        if length >= least_run:
+        if length >= LEAST_RUN:
             runs.append((len(text), state, length))
         return phrases, self._chain(runs, gap, least_share)
 
     def _chain(self, runs: list[tuple[int, int, int]], gap: int, least_share: float) -> list[Match]:
         chains: list[list[int]] = []  # template, first word, end, end in the template, words covered
+        latest: dict[int, list[int]] = {}
         for end, state, length in runs:
-            template, at = self.place[state]
-            if template >= len(self.templates):
-                continue
-            last = chains[-1] if chains else None
-            if last and last[0] == template and end - length <= last[2] + gap and at > last[3]:
-                last[4] += min(length, end - last[2], at - last[3])
-                last[2:4] = end, at
-            else:
-                chains.append([template, end - length, end, at, length])
+            for template, places in groupby(self.places[state], key=lambda place: place[0]):
+                ends, last = [at for _, at in places], latest.get(template)
+                if last and end - length <= last[2] + gap and ends[-1] > last[3]:
+                    at = next(at for at in ends if at > last[3])
+                    last[4] += min(length, end - last[2], at - last[3])
+                    last[2:4] = end, at
+                else:
+                    latest[template] = [template, end - length, end, ends[0], length]
+                    chains.append(latest[template])
         found = []
         for template, start, end, _, covered in chains:
             label, sequence = self.templates[template]
             if covered >= least_share * len(sequence):
-                found.append(Match(start, end, label, covered / len(sequence)))
-        return found
+                found.append(Match(start, end, label, covered / len(sequence), covered))
+        return _strongest(found)
+
+
+def _strongest(matches: list[Match]) -> list[Match]:
+    """``matches`` without those that lie mostly on one of the same label, or on one that
+    covers more words."""
+    kept: list[Match] = []
+    together: list[Match] = []  # of matches that touch each other, the ones to keep
+
+    def add(group: list[Match]) -> None:
+        together.clear()
+        for m in sorted(group, key=lambda m: (-m.covered, -m.share, m)):
+            if not any(2 * (min(k.end, m.end) - max(k.start, m.start)) > m.end - m.start
+                       and (k.label == m.label or k.covered > m.covered) for k in together):
+                together.append(m)
+        kept.extend(sorted(together))
+
+    group, reach = [], 0
+    for m in sorted(matches):
+        if group and m.start >= reach:
+            add(group)
+            group = []
+        group.append(m)
+        reach = max(reach, m.end) if len(group) > 1 else m.end
+    add(group)
+    return kept
 
 
 def scan_licenses(docs: DataFrame, automaton: LicenseAutomaton | None = None) -> DataFrame:
