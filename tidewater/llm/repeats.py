@@ -2,15 +2,13 @@
 
 A passage of ``window`` words is kept in the document with the smallest doc_id
 and removed from all others.  Every place of a text starts a suffix; suffixes
-with the same first ``window`` words meet in a deep internal node of the suffix
-tree of all texts.
-
-The tree is built in parts that fit in memory.  Suffixes are dealt to groups by
-a prefix that is as long as it must be: one word where few suffixes share it,
-two, four or eight words where more do.  The suffixes of a group, ordered by
-their paths, are its subtree.  Paths are followed down to ``window`` words only
-and are kept as 64-bit hashes, so a false match is expected once in some
-billions of distinct passages.
+that share their first ``window`` words hold the same passage.
+
+Suffixes are dealt to groups that fit in memory by a prefix that is as long as it
+must be: one word where few suffixes share it, two, four or eight words where more do.
+No tree is built within a group: the first ``window`` words of each suffix are
+kept as a 64-bit hash, and equal hashes count as equal passages.  A false match is
+expected once in some billions of distinct passages.
 """
 
 from __future__ import annotations
