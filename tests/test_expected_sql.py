@@ -18,6 +18,8 @@ CASES = [
     (loads.load_replace_job, loads.REPLACED_ROWS_SQL),
     (loads.load_upsert_job, loads.UPSERTED_ROWS_SQL),
     (loads.history_current_job, loads.CURRENT_STATE_SQL),
+    (loads.history_compact_job, loads.COMPACTED_HISTORY_SQL),
+    (loads.history_resync_job, loads.RESYNC_SQL),
     (loads.load_lineage_job, loads.ROW_LINEAGE_SQL),
     (loads.reconcile_replica_job, loads.RECONCILIATION_SQL),
     (postgres.lsn_text_job, postgres.LSN_TEXT_SQL),

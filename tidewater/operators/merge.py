@@ -138,6 +138,32 @@ def history_as_of(history: DataFrame, keys: list[str], at_position: int) -> Data
     return history_current(upto, keys)
 
 
+def history_compacted(history: DataFrame, keys: list[str], at_position: int | None) -> DataFrame:
+    """The history without the states that ended at or before ``at_position``.
+
+    Each key keeps its last row up to that position, unless it marks a delete, and every
+    later one; of rows at one position the last by (``_load_id``, ``_row_id``) stays.  Without a
+    position all rows count as old.  The current state, and the state at any position from
+    ``at_position`` on, read as before."""
+    later = F.when(F.col("_lsn") > F.lit(at_position), F.col("_lsn"))
+    last = latest_per_key(history.withColumn("__later", later), [*keys, "__later"],
+                          [position("_lsn"), F.col("_load_id"), F.col("_row_id")])
+    return last.where(F.col("__later").isNotNull() | F.col("_deleted_ts").isNull()).drop("__later")
+
+
+def history_differences(history: DataFrame, snapshot: DataFrame, key: str, columns: list[str]) -> DataFrame:
+    """What must be appended to a history for its current state to equal ``snapshot``.
+
+    One row per key that differs in ``columns``, where NULL equals NULL: the snapshot's values,
+    or with ``gone`` true the history's last ones if the snapshot lacks the key."""
+    old = history_current(history, [key]).select(F.col(key).alias("__key"), F.struct(key, *columns).alias("__old"))
+    new = snapshot.select(F.struct(F.col(key), *[F.col(c).cast(history.schema[c].dataType).alias(c) for c in columns]).alias("__new"))
+    both = old.join(new, F.col("__key") == F.col(f"__new.{key}"), "full_outer")
+    row = F.coalesce("__new", "__old")
+    return both.where(~F.col("__old").eqNullSafe(F.col("__new"))).select(
+        *[row[c].alias(c) for c in [key, *columns]], F.col("__new").isNull().alias("gone"))
+
+
 def history_versions(history: DataFrame, key: str, columns: list[str],
                      width: int = LSN_RANGE) -> DataFrame:
     """Versions of each key with the positions between which they were valid.

@@ -7,13 +7,16 @@ destination) and ``customer_history`` (an append-only destination).
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType, _parse_datatype_string
 
 from tidewater.operators import evolution
 from tidewater.operators.median import lower_median
-from tidewater.operators.merge import history_as_of, history_current, history_versions, upsert
+from tidewater.operators.merge import (
+    history_as_of, history_compacted, history_current, history_differences, history_versions, upsert)
 from tidewater.operators.schema import evolve
 from tidewater.session import scratch_path
 from tidewater.sinks.tables import VersionedTable, join_path, write_append
@@ -51,6 +54,35 @@ SELECT id, first_name, last_name, email, balance, notes, _lsn, _load_id FROM (
 WHERE rn = 1 AND _deleted_ts IS NULL
 """
 
+#: Expected-result SQL (DuckDB) for a history without the states that ended before the middle
+#: of its positions.
+COMPACTED_HISTORY_SQL = """
+WITH p AS (SELECT (min(_lsn)::HUGEINT + max(_lsn)) // 2 AS p FROM customer_history),
+h AS (SELECT c.*, CASE WHEN _lsn > p THEN _lsn END AS later FROM customer_history c, p)
+SELECT * EXCLUDE (later) FROM (
+  SELECT * FROM h QUALIFY row_number() OVER (PARTITION BY id, later
+      ORDER BY _lsn DESC NULLS LAST, _load_id DESC, _row_id DESC) = 1)
+WHERE later IS NOT NULL OR _deleted_ts IS NULL
+"""
+
+#: Expected-result SQL (DuckDB) for the rows that bring a history in line with a snapshot.
+RESYNC_SQL = """
+WITH old AS (
+  SELECT * FROM (SELECT * FROM customer_history QUALIFY row_number() OVER (PARTITION BY id
+      ORDER BY _lsn DESC NULLS LAST, _load_id DESC, _row_id DESC) = 1)
+  WHERE _deleted_ts IS NULL),
+lsn AS (SELECT coalesce(max(_lsn) + 1, 1) AS _lsn FROM customer_history),
+changed AS (
+  SELECT id, first_name, last_name, email, balance, created_at, is_active, notes, avatar, prefs FROM src_customers
+  EXCEPT
+  SELECT id, first_name, last_name, email, balance, created_at, is_active, notes, avatar, prefs FROM old)
+SELECT changed.*, lsn._lsn, CAST(NULL AS TIMESTAMPTZ) AS _deleted_ts FROM changed, lsn
+UNION ALL
+SELECT id, first_name, last_name, email, balance, created_at, is_active, notes, avatar, prefs,
+  lsn._lsn, TIMESTAMPTZ '2026-03-01 00:00:00+00'
+FROM old, lsn WHERE id NOT IN (SELECT id FROM src_customers)
+"""
+
 #: Expected-result SQL (DuckDB) for the stable row ids of snapshot rows.
 ROW_LINEAGE_SQL = """
 SELECT id, CAST(1767100000 AS BIGINT) AS _load_id,
@@ -225,23 +257,78 @@ def history_as_of_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return history_as_of(hist, ["id"], p).select("id", "email", "balance", "_lsn")
 
 
+def compact_history(table: VersionedTable, at_position: int | None, key: str = "id") -> DataFrame:
+    """Drop the states of a stored history that ended at or before ``at_position``.
+
+    The smaller history takes the place of the stored one once it is complete, and keeps its
+    saved log position.  See :func:`history_compacted` for what stays."""
+    version = table.current_version()
+    compacted = history_compacted(table.read_through(version), [key], at_position)
+    return table.read(table.commit(compacted, position=table.position(), whole=True))
+
+
+def _stored_history(spark: SparkSession, base_dir: str) -> VersionedTable:
+    table = VersionedTable(spark, scratch_path(spark, "history"))
+    table.commit(read_table(spark, base_dir, "customer_history"))
+    return table
+
+
+def history_compact_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The customer history without the states that ended before the middle of its positions."""
+    table = _stored_history(spark, base_dir)
+    low, high = table.read().agg(F.min("_lsn"), F.max("_lsn")).first()
+    return compact_history(table, None if low is None else (low + high) // 2)
+
+
+def resync_history(table: VersionedTable, snapshot: DataFrame, name: str, at_position: int,
+                   taken: dt.datetime, columns: list[str], key: str = "id") -> DataFrame:
+    """Bring a stored history in line with a snapshot, after a part of the log was lost.
+
+    ``at_position`` is the log position that was fixed before the snapshot was ``taken``.  It is
+    saved with the appended rows, and the next run reads the log from there.  Rows that the
+    snapshot lacks are marked deleted at its time, which is also the load id.  Returns the whole
+    history; a second run appends nothing."""
+    def missing(held: DataFrame, applied: int | None) -> DataFrame:
+        rows = history_differences(held, snapshot, key, columns)
+        rows = rows.withColumn("_lsn", F.lit(at_position).cast("long")).withColumn(
+            "_deleted_ts", F.when(F.col("gone"), F.lit(taken).cast("timestamp"))).drop("gone")
+        return with_lineage(rows, name, int(taken.timestamp()), key)
+
+    return table.keep(at_position, missing, append=True)
+
+
+def history_resync_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The rows by which the customer history lags behind a fresh snapshot."""
+    table = _stored_history(spark, base_dir)
+    at = (table.read().agg(F.max("_lsn")).first()[0] or 0) + 1
+    taken = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    resync_history(table, read_table(spark, base_dir, "src_customers"), "inventory.customers", at, taken, CUSTOMER_COLUMNS[1:])
+    return table.read().select(*CUSTOMER_COLUMNS, "_lsn", "_deleted_ts")
+
+
 def snapshot_text_fallback_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return text_fallback(read_table(spark, base_dir, "catalog_columns")).dropDuplicates(
         ["source", "table_schema", "table_name", "column_name"])
 
 
+def _appended_snapshot(snapshot: DataFrame) -> DataFrame:
+    path = scratch_path(snapshot.sparkSession, "snapshot")
+    write_append(snapshot, path)
+    return snapshot.sparkSession.read.parquet(path)
+
+
 def snapshot_scan_pg_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """inventory.customers in catalog order from its landed copy."""
-    return ordered_snapshot(read_table(spark, base_dir, "src_customers"),
-                            read_table(spark, base_dir, "catalog_columns"),
-                            "postgres", "inventory", "customers", cast_text=False)
+    """inventory.customers in catalog order from its landed copy, appended to the destination."""
+    return _appended_snapshot(ordered_snapshot(
+        read_table(spark, base_dir, "src_customers"), read_table(spark, base_dir, "catalog_columns"),
+        "postgres", "inventory", "customers", cast_text=False))
 
 
 def snapshot_scan_mysql_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """shop.orders in catalog order, off-list types as text."""
-    return ordered_snapshot(read_table(spark, base_dir, "src_orders"),
-                            read_table(spark, base_dir, "catalog_columns"),
-                            "mysql", "shop", "orders")
+    """shop.orders in catalog order, off-list types as text, appended to the destination."""
+    return _appended_snapshot(ordered_snapshot(
+        read_table(spark, base_dir, "src_orders"), read_table(spark, base_dir, "catalog_columns"),
+        "mysql", "shop", "orders"))
 
 
 def column_hints_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -23,6 +23,8 @@ from tidewater.operators.schema import common_types
 
 _VERSION = re.compile(r"^v=(\d{6,})$")
 MARKER = "_COMMITTED"
+#: In a version that stands for all before it, in a table whose versions else only add rows.
+WHOLE = "_WHOLE"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -94,9 +96,10 @@ class VersionedTable:
 
     def read_through(self, version: int) -> DataFrame:
         """The rows of all versions up to the given one, of a table whose versions
-        hold only what they add.  Older rows read newer columns as NULL, and a column whose
-        type changed has the wider one."""
-        folders = [self.folder(v) for v in range(1, version + 1)]
+        hold only what they add, from the last one that replaced all before it.  Older rows
+        read newer columns as NULL, and a column whose type changed has the wider one."""
+        first = next((v for v in range(version, 1, -1) if _exists(self.spark, f"{self.folder(v)}/{WHOLE}")), 1)
+        folders = [self.folder(v) for v in range(first, version + 1)]
         try:
             return self.spark.read.option("mergeSchema", True).parquet(*folders)
         except (PySparkException, Py4JJavaError) as error:
@@ -134,9 +137,11 @@ class VersionedTable:
         version = self.commit(build(held, applied), position=end)
         return self.read_through(version) if append else self.read(version)
 
-    def commit(self, df: DataFrame, after: int | None = None, position: int | None = None) -> int:
+    def commit(self, df: DataFrame, after: int | None = None, position: int | None = None,
+               whole: bool = False) -> int:
         """Write ``df`` as the next version and mark it committed, with the log position
-        that it holds, if given.
+        that it holds, if given.  With ``whole`` it replaces all versions before it, also for
+        :meth:`read_through`.
 
         With ``after`` it becomes the version after that one, in place of what a
         run that broke off has left there."""
@@ -144,6 +149,8 @@ class VersionedTable:
         target = self.folder(nxt)
         writer = df.write.mode("overwrite")
         (writer.partitionBy(self.partition_by) if self.partition_by else writer).parquet(target)
+        if whole:
+            _put(self.spark, f"{target}/{WHOLE}", "")
         _put(self.spark, f"{target}/{MARKER}", "" if position is None else str(position))
         return nxt
 
