@@ -54,9 +54,11 @@ CUSTOMER_TYPES = {"id": "bigint", "first_name": "string", "last_name": "string",
                   "avatar": "binary", "prefs": "string", "loyalty_tier": "string"}
 
 
-def pg_customer_changes(wal_path: str, schema="inventory", table="customers"):
+def pg_customer_changes(wal_path: str, schema="inventory", table="customers", all_cells=False):
     """Committed, de-duplicated change records of one table, in log order.
 
+    With ``all_cells`` one record per message, deletes with all that their old tuple holds.
+
     Each record: dict of typed values plus _op, _lsn, _commit_lsn,
     _deleted_ts and toasted (set of names)."""
     msgs = sorted(read_rows(wal_path), key=lambda r: r["seq"])
@@ -103,12 +105,12 @@ def pg_customer_changes(wal_path: str, schema="inventory", table="customers"):
             base = {"_lsn": m["lsn"], "_commit_lsn": next_commit[i]}
             if tag == "D":
                 vals, _ = image(m["old_cells"])
-                rec = {k: vals.get(k) for k in keys}
+                rec = vals if all_cells else {k: vals.get(k) for k in keys}
                 out.append({**rec, **base, "_op": "D", "_deleted_ts": commit_ts, "toasted": set()})
                 continue
             vals, toasted = image(m["new_cells"])
             out.append({**vals, **base, "_op": tag, "_deleted_ts": None, "toasted": toasted})
-            if tag == "U" and m["old_cells"] is not None:
+            if tag == "U" and m["old_cells"] is not None and not all_cells:
                 old, _ = image(m["old_cells"])
                 if any(old.get(k) != vals.get(k) for k in keys):
                     rec = {k: old.get(k) for k in keys}

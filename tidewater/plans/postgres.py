@@ -19,14 +19,16 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.functions.pgtypes import text_to_type
 from tidewater.functions.positions import (
     lsn_from_text, lsn_to_text, pg_epoch_to_timestamp)
+from tidewater.operators.carry import carry_forward
 from tidewater.operators.changes import (
     BoundLog, bound_log, change_images, change_records, rejected_cells,
     typed_values, with_delete_placeholders)
 from tidewater.operators.median import lower_median
 from tidewater.operators.merge import (
-    fill_unchanged, latest_per_key, merge_changes, position)
+    LSN_RANGE, NULL_POSITION, fill_unchanged, latest_per_key, merge_changes, position)
 from tidewater.operators.relations import (
     TargetTable, bind_schema, relation_messages,
     in_memory, relation_spans, schema_versions, version_column_types)
@@ -229,6 +231,99 @@ def pg_change_history_job(spark: SparkSession, base_dir: str) -> DataFrame:
                         scratch_path(spark, "history"))
 
 
+def replicate_in_mode(table: VersionedTable, changes: DataFrame, keys: list[str], mode: str, end: int | None) -> DataFrame:
+    """Apply to a stored table the changes committed up to ``end`` that it lacks.
+
+    Each run has its own ``mode``: ``history`` appends every change as a row, ``merge`` replaces
+    all rows of a changed key by its last change, or by nothing if that deletes it.  The position
+    is saved with the data, and a run without changes alters nothing.  ``changes`` are change
+    records whose unchanged cells are filled."""
+    if mode not in ("history", "merge"):
+        raise ValueError(f"unknown mode {mode!r}: it is 'history' or 'merge'")
+    applied, held = table.position(), table.read_through(table.current_version())
+    new = changes.where(F.col("_commit_lsn") <= F.lit(end))
+    if applied is not None:
+        new = new.where(F.col("_commit_lsn") > F.lit(applied))
+    if new.isEmpty():
+        return held
+    if mode == "history":
+        version = table.commit(new.select(*held.columns), position=end)
+    else:
+        last = latest_per_key(new.select(*held.columns, "_op"), keys, [position()])
+        changed = last.select(*[F.col(k).alias(f"__{k}") for k in keys])
+        kept = held.join(changed, [held[k].eqNullSafe(changed[f"__{k}"]) for k in keys], "left_anti")
+        version = table.commit(kept.unionByName(last.where("_op <> 'D'").drop("_op")), position=end, whole=True)
+    return table.read_through(version)
+
+
+def pg_mode_switch_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """inventory.customers after three runs over a third of the log each, in history, merge and
+    history mode."""
+    checkpoint_root(spark)
+    wal, snapshot = _wal(spark, base_dir), read_table(spark, base_dir, "src_customers")
+    log, target = customers_log(spark, base_dir)
+    changes = filled_changes(log, target, snapshot).checkpoint()  # decoded once, for all runs
+    table = VersionedTable(spark, scratch_path(spark, "switched"))
+    table.commit(_shaped(snapshot, target).withColumn("_deleted_ts", F.lit(None).cast("timestamp")))
+    low, high = message_headers(wal.where(message_tag() == "C")).agg(F.min("commit_lsn"), F.max("commit_lsn")).first()
+    if low is not None:
+        third = (high - low) // 3
+        for mode, end in (("history", low + third), ("merge", low + 2 * third), ("history", high)):
+            replicate_in_mode(table, changes, ["id"], mode, end)
+    return table.read_through(table.current_version())
+
+
+ORDERS = ("inventory", "orders")
+
+
+def order_customers(log: BoundLog, customers: DataFrame) -> DataFrame:
+    """Every change of an order with its customer as known just before it.
+
+    ``customers`` is the snapshot that the log continues.  A customer's changes count from their
+    own position on, within a transaction too.  A customer's changes and orders are looked
+    up range by range, so one with very many orders is spread over many tasks."""
+    target = log.target(*CUSTOMERS)
+    shown = [c for c in ("email", "loyalty_tier") if c in target.names]
+    changes = change_records(log, *CUSTOMERS, target=target).select("id", *shown, "_op", "_lsn", "toasted")
+    changes = fill_unchanged(changes, "id", [c for c in toastable(target) if c in shown], fallback=customers)
+    first = _shaped(customers, target).select("id", *shown, F.lit("S").alias("_op"), F.lit(NULL_POSITION).alias("_lsn"))
+    known = changes.select(*first.columns).unionByName(first).select(
+        F.col("id").cast("long").alias("customer_id"), F.col("_lsn").alias("lsn"),
+        F.struct((F.col("_op") != "D").alias("found"), *[
+            (F.col(c) if c in shown else F.lit(None).cast("string")).alias(c) for c in ("email", "loyalty_tier")]).alias("__known"))
+
+    types = {"order_id": ("id", "bigint"), "customer_id": ("customer_id", "bigint"), "status": ("status", "string"),
+             "amount": ("amount", "decimal(12,2)")}
+    orders = log.of_table(*ORDERS).select("lsn", "commit_lsn", F.col("tag").alias("op"), *[
+        text_to_type(F.col("values")[name], kind).cast(kind).alias(out) for out, (name, kind) in types.items()])
+    both = carry_forward(orders.unionByName(known, allowMissingColumns=True), "lsn", {"__customer": F.col("__known")},
+                         keys=["customer_id"], width=LSN_RANGE, include_current=False)
+    found = F.col("customer_id").isNotNull() & F.coalesce(F.col("__customer.found"), F.lit(False))
+    return both.where("op is not null").select(
+        "lsn", "op", *types, found.alias("customer_found"), F.when(found, F.col("__customer.email")).alias("email"),
+        F.when(found, F.col("__customer.loyalty_tier")).alias("loyalty_tier"), "commit_lsn")
+
+
+def keep_order_history(spark: SparkSession, wal: DataFrame, customers: DataFrame, path: str) -> DataFrame:
+    """Append the order changes that the history in ``path`` lacks, each with its customer at that
+    moment.  ``wal`` is the whole log since the snapshot ``customers``."""
+    def added(held: DataFrame | None, applied: int | None) -> DataFrame:
+        checkpoint_root(spark)
+        log = bound_log(wal)
+        tables = F.struct("table_schema", "table_name").isin([F.struct(*map(F.lit, t)) for t in (CUSTOMERS, ORDERS)])
+        log = replace(log, changes=log.changes.where(tables).checkpoint())  # decoded once, for both tables
+        rows = order_customers(log, customers)
+        return (rows if applied is None else rows.where(F.col("commit_lsn") > F.lit(applied))).drop("commit_lsn")
+
+    return VersionedTable(spark, path).keep(log_end(wal), added, append=True)
+
+
+def order_customer_history_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The history of inventory.orders, each change with its customer at that moment."""
+    return keep_order_history(spark, _wal(spark, base_dir), read_table(spark, base_dir, "src_customers"),
+                              scratch_path(spark, "order-history"))
+
+
 def delete_placeholders_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Delete records with NULL cells replaced by type placeholders."""
     log, target = customers_log(spark, base_dir)
