@@ -111,11 +111,13 @@ def test_arrays_of_issues_become_child_tables(spark, tmp_dir):
     cursors = spark.createDataFrame([], "resource string, parent_key string, cursor timestamp")
 
     def run(*issues):
-        body = json.dumps({"issues": [{"id": i, "fields": {"updated": "2024-01-01T00:00:00.000+0000"}, "links": links}
+        body = json.dumps({"issues": [{"id": i, "fields": {"updated": "2024-01-01T00:00:00.000+0000"}, **links}
                                       for i, links in issues]})
         jira.sync(spark, spark.createDataFrame([("issues", None, 0, 1, body, None)], PAGES), cursors, tmp_dir)
         links = VersionedTable(spark, os.path.join(tmp_dir, "issues", "links")).read()
         return sorted((r.parent_id, r.idx, r.to) for r in links.collect())
 
-    assert run(("1", [{"to": "a"}, {"to": "b"}]), ("2", [{"to": "c"}])) == [("1", 0, "a"), ("1", 1, "b"), ("2", 0, "c")]
-    assert run(("1", [{"to": "z"}])) == [("1", 0, "z"), ("2", 0, "c")]
+    to = lambda *names: {"links": [{"to": n} for n in names]}
+    assert run(("1", to("a", "b")), ("2", to("c"))) == [("1", 0, "a"), ("1", 1, "b"), ("2", 0, "c")]
+    assert run(("1", to("z"))) == [("1", 0, "z"), ("2", 0, "c")]
+    assert run(("1", {})) == [("2", 0, "c")]

@@ -39,7 +39,8 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def _list(spark: SparkSession, path: str) -> list[str]:
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """What a folder holds; nothing if it doesn't exist."""
     fs, hpath, _ = _fs(spark, path)
     if not fs.exists(hpath):
         return []
@@ -74,7 +75,7 @@ class VersionedTable:
 
     def versions(self) -> list[int]:
         out = []
-        for name in _list(self.spark, self.path):
+        for name in folder_names(self.spark, self.path):
             m = _VERSION.match(name)
             if m and _exists(self.spark, f"{self.path}/{name}/{MARKER}"):
                 out.append(int(m.group(1)))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators.schema import common_types
-from tidewater.sinks.tables import VersionedTable, join_path
+from tidewater.sinks.tables import VersionedTable, folder_names, join_path
 
 
 def upsert_frames(stored: DataFrame | None, incoming: DataFrame, keys: list[str]) -> DataFrame:
@@ -28,21 +28,25 @@ def upsert_frames(stored: DataFrame | None, incoming: DataFrame, keys: list[str]
 def upsert_with_children(spark: SparkSession, path: str, table: DataFrame,
                          children: dict[str, DataFrame], key: str) -> int:
     """Upsert ``table`` on ``key`` and replace the children of every
-    upserted parent.  Returns the number of incoming keys."""
+    upserted parent, also in child tables that this run has no rows for.  Returns the
+    number of incoming keys."""
     main = VersionedTable(spark, join_path(path, "table"))
     main.update(lambda old: upsert_frames(old, table, [key]))
     parents = table.select(F.col(key).alias("parent_id")).distinct()
-    for name, rows in children.items():
+    for name in sorted({*children, *folder_names(spark, path)} - {"table"}):
         child = VersionedTable(spark, join_path(path, name))
 
-        def replace(old, rows=rows):
+        def replace(old, rows=children.get(name)):
             if old is None:
                 return rows
+            if rows is None:
+                return old.join(parents, "parent_id", "left_anti")
             old, rows = common_types(old, rows)
             kept = old.join(parents, "parent_id", "left_anti")
             return kept.unionByName(rows, allowMissingColumns=True)
 
-        child.update(replace)
+        if name in children or child.current_version():
+            child.update(replace)
     return table.select(key).distinct().count()
 
 
