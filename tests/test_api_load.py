@@ -94,3 +94,23 @@ def test_more_runs_in_a_second_than_a_query_gives(spark, cursors, tmp_dir):
     fetch = api_load.fetch_with(made_up_server([19_000 * DAY] * 1001), 4)
     with pytest.raises(Exception, match="org/busy has 1000 workflow runs or more within a second"):
         api_load.load_apis(spark, fetch, cursors, "org", tmp_dir)
+
+
+def test_pages_that_came_from_one_task_land_in_many_files(spark, cursors, tmp_dir):
+    server, calls = api_load.fetch_with(made_up_server([20_000 * DAY - 30 * i for i in range(900)]), 4), []
+
+    def fetch(sent):
+        calls.append(sent)
+        if len(calls) > 2:
+            raise InterruptedError
+        return server(sent).coalesce(1)
+
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    try:
+        with pytest.raises(InterruptedError):
+            api_load.load_apis(spark, fetch, cursors, "org", tmp_dir)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    folder = os.path.join(tmp_dir, "_pages")
+    landed = os.path.join(folder, os.listdir(folder)[0], "0001")
+    assert len([name for name in os.listdir(landed) if name.endswith(".parquet")]) > 1

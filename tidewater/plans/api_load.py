@@ -123,7 +123,8 @@ def load_apis(spark: SparkSession, fetch: Callable[[DataFrame], DataFrame], curs
     def land(planned: DataFrame) -> tuple[DataFrame, DataFrame]:
         sent = with_params(planned).checkpoint()
         landed.append(join_path(folder, f"{len(landed):04d}"))
-        fetch(sent).write.parquet(landed[-1])
+        # A busy parent's pages come from one task. They are spread, as every load parses them.
+        fetch(sent).repartition("resource", "parent_key", "slice", "page").write.parquet(landed[-1])
         return sent, spark.read.parquet(landed[-1])
 
     _, first = land(requests.first_requests(spark, cursors, organisation, start_date))
