@@ -2,8 +2,11 @@ import struct
 
 import pytest
 
+from tidewater.operators.changes import bound_log
 from tidewater.sources.pgoutput import UnknownMessageError, decode_message, wal_decode, skipped_message_counts
 
+import pgwire as w
+
 # Byte strings written out by hand from the protocol layouts.
 BEGIN = b"B" + bytes.fromhex("0000000100000000") + bytes.fromhex("0000000000000000") \
     + bytes.fromhex("FFFFFFFE")
@@ -70,3 +73,16 @@ def test_wal_decode_keeps_replays_skips_other_tags_and_fails_on_unknown(spark):
     bad = spark.createDataFrame([(9, 1, b"Q")], "seq bigint, lsn bigint, payload binary")
     with pytest.raises(Exception, match="unknown message tag"):
         wal_decode(bad).collect()
+
+
+def test_a_log_is_decoded_once_for_the_wanted_tables(spark):
+    log = w.LogBuilder()
+    for relid, name in enumerate(["customers", "orders", "audit"]):
+        log.add(w.relation(relid, "inventory", name, [("id", 20, -1, 1)]))
+    broken = w.insert(2, ["3"])[:8] + b"?"  # made up: no such kind of cell
+    log.transaction(7, 0, w.insert(0, ["1"]), w.insert(1, ["2"]), broken)
+    wanted = [("inventory", "customers"), ("inventory", "orders")]
+    changes = bound_log(log.frame(spark), table=wanted, late_relations=True).changes
+    assert sorted((r.table_name, r["values"]["id"], r.xid) for r in changes.collect()) == [
+        ("customers", "1", 7), ("orders", "2", 7)]
+    assert changes._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
